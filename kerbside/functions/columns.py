@@ -85,8 +85,8 @@ def whole_part(x: Column) -> Column:
 
 def parse_release_date(c: Column) -> Column:
     """A calendar date from ``dd/mm/yyyy`` or ``yyyy-mm-dd``; null otherwise."""
-    return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, F.lit("dd/MM/yyyy"))).when(
-        c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, "dd/MM/yyyy")).when(
+        c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")
     )
 
 

@@ -35,12 +35,6 @@ def _fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if f.name != ORDER_COL]
 
 
-def _distinct_form(name: str, dtype: T.DataType):
-    """Value used for distinct counting: -0.0 and 0.0 are one value."""
-    c = F.col(name)
-    return c + F.lit(0.0) if is_fractional(dtype) else c
-
-
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     """One row (table_name, rows, cols)."""
     return df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
@@ -81,30 +75,37 @@ def _size_expr(f: T.StructField):
 
 def column_stats(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
     """Per column: dtype, non_null, null_pct (unrounded and 2 dp), nunique and
-    size_bytes.  ``exact=False`` uses HyperLogLog++ for nunique."""
+    size_bytes.  ``exact=False`` uses HyperLogLog++ for nunique.
+
+    Counts and sizes come from one narrow aggregation over the table.
+    Distinct values are counted on the unpivoted (column, value) pairs:
+    exactly by a two-level group-by whose first level combines repeats on
+    the map side, or approximately with one sketch per column.
+    """
     fields = _fields(df)
     aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
     for i, f in enumerate(fields):
-        dv = _distinct_form(f.name, f.dataType)
-        aggs += [
-            F.count(F.col(f.name)).cast("long").alias(f"n{i}"),
-            (F.count_distinct(dv) if exact else F.approx_count_distinct(dv, 0.01)).cast("long")
-            .alias(f"d{i}"),
-            _size_expr(f).alias(f"s{i}"),
-        ]
+        aggs += [F.count(F.col(f.name)).cast("long").alias(f"n{i}"), _size_expr(f).alias(f"s{i}")]
     wide = df.agg(*aggs)
     stacked = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("dtype"),
-                 F.col(f"n{i}").alias("non_null"), F.col(f"d{i}").alias("nunique"),
-                 F.col(f"s{i}").alias("size_bytes"))
+                 F.col(f"n{i}").alias("non_null"), F.col(f"s{i}").alias("size_bytes"))
         for i, f in enumerate(fields)])
-    rows = F.col("_rows")
+    counts = wide.select(F.col("_rows").alias("rows"), F.inline(stacked))
+    cells = text_columns(df.select(*[f.name for f in fields])).where(F.col("value").isNotNull())
+    if exact:
+        distinct = (cells.select("column_name", "value").distinct()
+                    .groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("nunique")))
+    else:
+        distinct = cells.groupBy("column_name").agg(
+            F.approx_count_distinct("value", 0.01).cast("long").alias("nunique"))
+    rows = F.col("rows")
     nulls = rows - F.col("non_null")
-    return wide.select(rows.alias("rows"), F.inline(stacked)).select(
+    return counts.join(distinct, "column_name", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", "dtype", "non_null",
         F.when(rows > 0, F.lit(100.0) * nulls / rows).alias("null_pct"),
         ratio_half_up(nulls, rows).alias("null_pct_2dp"),
-        "nunique", "size_bytes", "rows")
+        F.coalesce("nunique", F.lit(0)).cast("long").alias("nunique"), "size_bytes", "rows")
 
 
 def text_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

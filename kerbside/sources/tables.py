@@ -59,3 +59,31 @@ def drop_order(df: DataFrame) -> DataFrame:
 
 def order_col() -> Column:
     return F.col(ORDER_COL)
+
+
+def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
+    """Add the 1-based position of each row in file order.
+
+    Rows are counted per file (one small row per file), the files' starting
+    offsets are summed in path order, and each row's number is its file's
+    offset plus its index in the file.  No row moves: the per-file offsets,
+    bounded by the number of input files, are broadcast to the scan tasks.
+    ``df`` must carry the file-order column and be unfiltered.
+    """
+    per_file = df.groupBy(F.col(f"{ORDER_COL}.file").alias("_of_file")).agg(
+        F.count(F.lit(1)).alias("_file_rows"))
+    from pyspark.sql import Window
+
+    offsets = per_file.select(
+        "_of_file",
+        (F.sum("_file_rows").over(Window.orderBy("_of_file")
+                                  .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
+    offsets = offsets.select("_of_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    joined = df.join(F.broadcast(offsets), F.col(f"{ORDER_COL}.file") == F.col("_of_file"))
+    return joined.withColumn(name, (F.col("_offset") + F.col(f"{ORDER_COL}.row") + 1).cast("long")) \
+        .drop("_of_file", "_offset")
+
+
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows in file order (all rows if fewer), as a filter."""
+    return with_row_number(df, "_position").where(F.col("_position") <= n).drop("_position")
