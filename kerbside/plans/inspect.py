@@ -302,3 +302,21 @@ def sample_rows_export(spark: SparkSession, root: str, n: int = SAMPLE_ROWS) ->
             F.lit(t).alias("table_name"), "row_number",
             F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json")))
     return _union(parts)
+
+
+# ----------------------------------------------------------------- approximate profiles
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile with exact extremes of driver
+    age, vehicle age, engine size and casualty age, sentinels ignored."""
+    t = nulled_tables(spark, root)
+    v = profile.approx_quantiles(t["vehicles"], ["age_of_driver", "age_of_vehicle", "engine_capacity_cc"])
+    c = profile.approx_quantiles(t["casualties"], ["age_of_casualty"])
+    return v.unionByName(c)
+
+
+def approx_top_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values of make/model and small-area codes holding at least 1% of rows."""
+    v = profile.heavy_hitters(read_table(spark, root, "vehicles"), ["generic_make_model", "lsoa_of_driver"])
+    c = profile.heavy_hitters(read_table(spark, root, "casualties"), ["lsoa_of_casualty"])
+    return v.unionByName(c)

@@ -316,3 +316,88 @@ def _log_audit(spark: SparkSession, root: str) -> None:
                  r.table_name, r.rows_in, r.dedup_dropped, r.box_dropped, r.rows_out)
     for r in prepare_reconciliation(spark, root).collect():
         log.info("reconciliation %s: %d", r.check, r.value)
+
+
+# ----------------------------------------------------------------- gates and validation
+
+class QualityGateError(RuntimeError):
+    """Strict mode found inspection issues; nothing was written."""
+
+
+def strict_quality_gate(spark: SparkSession, root: str, strict: bool = False,
+                        out_dir: str | None = None) -> DataFrame:
+    """Run the inspection's key contracts before the prepare job.
+
+    With ``strict`` and at least one issue, fail before anything is written;
+    otherwise run and write the prepare job.  Returns (passed, issue_count).
+    """
+    from kerbside.plans.inspect import issues_from, nulled_tables
+
+    issue_count = issues_from(nulled_tables(spark, root)).count()
+    if strict and issue_count > 0:
+        raise QualityGateError(f"{issue_count} inspection issue(s); prepare job not run")
+    run_prepare(spark, root, out_dir)
+    return spark.createDataFrame([(issue_count == 0, issue_count)], "passed boolean, issue_count bigint")
+
+
+def _sentinel_cells(df: DataFrame):
+    from kerbside.functions.columns import is_integral
+    from kerbside.spec import SENTINEL_CODES
+
+    terms = [F.count_if(F.col(f.name).isin(list(SENTINEL_CODES)))
+             for f in df.schema.fields if is_integral(f.dataType)]
+    out = F.lit(0).cast("long")
+    for t in terms:
+        out = out + t
+    return out.cast("long")
+
+
+def validate_processed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Check the written processed tables against their contracts.
+
+    Rows (table_name, rule, value): null keys, key surplus, positions outside
+    the box, off-list speed limits, sentinel cells left behind, children
+    without parent context and casualties without a vehicle type.
+    """
+    from kerbside.operators.clean import bbox_keep
+    from kerbside.spec import ALLOWED_SPEED_LIMITS
+
+    def rows(table: str, values: DataFrame) -> DataFrame:
+        names = values.columns
+        return values.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("rule"), F.col(n).cast("long").alias("value"))
+            for n in names])))
+
+    col = spark.read.parquet(table_path(out_dir, "collisions_clean"))
+    col_counts = col.agg(
+        F.count_if(F.col(COLLISION_KEY).isNull()).alias("null_key"),
+        (F.count(F.lit(1)) - F.count_distinct(F.col(COLLISION_KEY))
+         - F.max(F.col(COLLISION_KEY).isNull().cast("int")).cast("long")).alias("key_surplus"),
+        F.count_if(~bbox_keep(F.col("latitude"), F.col("longitude"))).alias("outside_box"),
+        F.count_if(F.col("speed_limit").isNotNull()
+                   & ~F.col("speed_limit").isin(list(ALLOWED_SPEED_LIMITS))).alias("speed_not_allowed"),
+        _sentinel_cells(col).alias("sentinel_cells"))
+    parts = [rows("collisions_clean", col_counts)]
+    for name, keys in (("vehicles_enriched", VEHICLE_KEYS), ("casualties_enriched", CASUALTY_KEYS)):
+        df = spark.read.parquet(table_path(out_dir, name))
+        surplus = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("key_surplus"))
+        aggs = [F.count_if(F.col(COLLISION_KEY).isNull()).alias("null_key"),
+                F.count_if(F.col("collision_ref_no").isNull()).alias("no_parent"),
+                _sentinel_cells(df).alias("sentinel_cells")]
+        if name == "casualties_enriched":
+            aggs.append(F.count_if(F.col("vehicle_type").isNull()).alias("no_vehicle_type"))
+        counts = df.agg(*aggs)
+        parts.append(rows(name, surplus))
+        parts.append(rows(name, counts))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def processed_contract_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the prepare job, then validate what it wrote by reading it back."""
+    out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
+    run_prepare(spark, root, out_dir)
+    return validate_processed(spark, out_dir)
