@@ -320,3 +320,135 @@ def approx_top_values(spark: SparkSession, root: str) -> DataFrame:
     v = profile.heavy_hitters(read_table(spark, root, "vehicles"), ["generic_make_model", "lsoa_of_driver"])
     c = profile.heavy_hitters(read_table(spark, root, "casualties"), ["lsoa_of_casualty"])
     return v.unionByName(c)
+
+
+# ----------------------------------------------------------------- the written report
+
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
+def _json_map(df: DataFrame, key: str, value) -> DataFrame:
+    return df.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col(key), value))), _KEEP_NULLS)
+                  .alias("body"))
+
+
+REPORT_SECTIONS = ("paths", "shapes", "profiles", "ranges", "categories_top", "years_present", "contracts",
+                   "issues", "run")
+
+
+def report_sections(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                    options: dict[str, object]) -> DataFrame:
+    """The JSON report's sections as (position, section, body) rows."""
+    from kerbside.sources.tables import table_path
+
+    labels = TABLE_LABELS
+    raw = {t: read_table(spark, root, t) for t in TABLES}
+    shapes = _union([profile.table_shape(df, labels[t]) for t, df in raw.items()])
+    stats = _union([profile.column_stats(df, labels[t]) for t, df in tables.items()])
+    examples = _union([profile.column_examples(null_sentinels(read_table(spark, root, t, ordered=True)),
+                                               labels[t], EXAMPLES_K) for t in TABLES])
+    ex = examples.groupBy("table_name", "column_name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "value"))), lambda e: e["value"])
+        .alias("examples"))
+    cols = stats.join(ex, ["table_name", "column_name"], "left").groupBy("table_name").agg(
+        F.first("rows").alias("rows"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.array_sort(F.collect_list(F.struct(
+            "column_name", "dtype", "non_null", F.col("null_pct_2dp").alias("null_pct"), "nunique",
+            F.coalesce("examples", F.array().cast("array<string>")).alias("examples")))).alias("columns"))
+    from kerbside.functions.columns import ratio_half_up
+
+    profiles = cols.select("table_name", F.struct(
+        "rows", F.size("columns").cast("long").alias("cols"),
+        ratio_half_up(F.col("size_bytes"), F.lit(1048576), scale=1).alias("memory_mb"), "columns").alias("v"))
+    ranges = _union([checks.range_violations(df, labels[t]) for t, df in tables.items()])
+    ranges = ranges.groupBy("table_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "violations"))).alias("v"))
+    top = _union([profile.top_values(df, labels[t], CATEGORICAL_COLUMNS, TOP_K) for t, df in tables.items()])
+    top = top.groupBy("table_name", "column_name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "value", "count"))),
+                    lambda e: F.struct(e["value"].alias("value"), e["count"].alias("count"))).alias("values"))
+    top = top.groupBy("table_name").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "values")))
+                                        .alias("v"))
+    years = _union([checks.years_present(df).select(F.lit(labels[t]).alias("table_name"), "collision_year")
+                    for t, df in tables.items()])
+    years = years.groupBy("table_name").agg(F.array_sort(F.collect_list("collision_year")).alias("v"))
+    contracts = contract_summary(tables).select(
+        F.concat_ws(".", "table_name", "check").alias("k"), F.col("value").alias("v"))
+    issues = issues_from(tables).agg(F.to_json(F.transform(
+        F.array_sort(F.collect_list(F.struct("seq", "message"))), lambda e: e["message"]), _KEEP_NULLS)
+        .alias("body"))
+    paths = spark.createDataFrame([(labels[t], table_path(root, t)) for t in TABLES], "k string, v string")
+    run = spark.range(1).select(
+        F.to_json(F.struct(*[F.lit(v).alias(k) for k, v in options.items()]), _KEEP_NULLS).alias("body"))
+    parts = [
+        ("paths", _json_map(paths, "k", F.col("v"))),
+        ("shapes", _json_map(shapes, "table_name", F.struct("rows", "cols"))),
+        ("profiles", _json_map(profiles, "table_name", F.col("v"))),
+        ("ranges", _json_map(ranges, "table_name", F.col("v"))),
+        ("categories_top", _json_map(top, "table_name", F.col("v"))),
+        ("years_present", _json_map(years, "table_name", F.col("v"))),
+        ("contracts", _json_map(contracts, "k", F.col("v"))),
+        ("issues", issues),
+        ("run", run),
+    ]
+    return _union([df.select(F.lit(i).alias("position"), F.lit(name).alias("section"), "body")
+                   for i, (name, df) in enumerate(parts)])
+
+
+def profile_json_report(spark: SparkSession, root: str, out_dir: str | None = None,
+                        nrows: int | None = None, emit_samples: bool = False) -> DataFrame:
+    """Build the JSON report document and write it as ``premerge_profile.json``
+    under ``out_dir``; returns its sections (position, section, body)."""
+    from kerbside.sources.reports import json_document, write_json_document
+
+    tables = nulled_tables(spark, root, cap=nrows)
+    sections = report_sections(spark, root, tables, {"nrows": nrows, "emit_samples": emit_samples})
+    out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
+    write_json_document(json_document(sections), f"{out_dir}/premerge_profile.json")
+    return spark.read.text(f"{out_dir}/premerge_profile.json").select(
+        F.inline(F.array(*[F.struct(F.lit(i).cast("long").alias("position"), F.lit(name).alias("section"),
+                                    F.get_json_object("value", f"$.{name}").alias("body"))
+                           for i, name in enumerate(REPORT_SECTIONS)])))
+
+
+def default_report_dir(spark: SparkSession) -> str:
+    from kerbside.session import shared_dir
+
+    return f"{shared_dir(spark)}/kerbside-profile"
+
+
+def premerge_inspection(spark: SparkSession, root: str, out_dir: str | None = None,
+                        nrows: int | None = None, emit_samples: bool = False) -> DataFrame:
+    """The whole inspection: writes ``columns_profile.csv``,
+    ``premerge_profile.json`` and, with ``emit_samples``, one sample CSV per
+    table under ``out_dir``; returns the scalar results in long form
+    (section, table_name, item, value)."""
+    from kerbside.sources.reports import json_document, write_json_document, write_profile_csv, write_sample_csv
+
+    out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
+    tables = nulled_tables(spark, root, cap=nrows)
+    stats = _union([profile.column_stats(df, TABLE_LABELS[t]) for t, df in tables.items()])
+    write_profile_csv(stats.select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique",
+                                   "size_bytes"), f"{out_dir}/columns_profile.csv")
+    sections = report_sections(spark, root, tables, {"nrows": nrows, "emit_samples": emit_samples})
+    write_json_document(json_document(sections), f"{out_dir}/premerge_profile.json")
+    if emit_samples:
+        for t, df in sample_rows(spark, root).items():
+            write_sample_csv(df, f"{out_dir}/samples/{t}_sample_{SAMPLE_ROWS}.csv")
+    raw = {t: read_table(spark, root, t) for t in TABLES}
+    parts = [
+        _union([profile.table_shape(df, TABLE_LABELS[t]) for t, df in raw.items()]).select(
+            F.lit("shapes").alias("section"), "table_name",
+            F.inline(F.array(F.struct(F.lit("rows").alias("item"), F.col("rows").alias("value")),
+                             F.struct(F.lit("cols").alias("item"), F.col("cols").alias("value"))))),
+        _union([profile.sentinel_null_delta(df, TABLE_LABELS[t]) for t, df in raw.items()]).select(
+            F.lit("sentinels").alias("section"), "table_name", F.lit("new_nulls").alias("item"),
+            F.col("new_nulls").alias("value")),
+        contract_summary(tables).select(F.lit("contracts").alias("section"), "table_name",
+                                        F.col("check").alias("item"), "value"),
+        _union([checks.range_violations(df, TABLE_LABELS[t]) for t, df in tables.items()]).select(
+            F.lit("ranges").alias("section"), "table_name", F.col("column_name").alias("item"),
+            F.col("violations").alias("value")),
+    ]
+    return _union(parts).select("section", "table_name", "item", F.col("value").cast("long"))
