@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.checks import null_key_rows, parity_counts, parity_detail
@@ -247,12 +247,11 @@ def default_output_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/kerbside-processed"
 
 
-def _write(df: DataFrame, path: str, name: str) -> int:
-    """Overwrite one Parquet table and return its row count, observed during
-    the write rather than by a second pass."""
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+def _write(df: DataFrame, path: str) -> int:
+    """Overwrite one Parquet table and return its row count, read back from
+    the written files (a scan without columns)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, int]:
@@ -276,20 +275,19 @@ def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None) -> d
     assert_many_to_one(clean.select(COLLISION_KEY), [COLLISION_KEY], "cleaned collisions")
 
     written = {}
-    written["collisions_clean"] = _write(clean, table_path(out_dir, "collisions_clean"),
-                                         "collisions_clean")
+    written["collisions_clean"] = _write(clean, table_path(out_dir, "collisions_clean"))
     context = context_of(spark.read.parquet(table_path(out_dir, "collisions_clean")))
     veh = prepare_child(vehicles, VEHICLE_KEYS)
     cas = prepare_child(casualties, CASUALTY_KEYS)
     written["vehicles_enriched"] = _write(
         enrich_with_parent(veh, context, COLLISION_KEY, validate=False),
-        table_path(out_dir, "vehicles_enriched"), "vehicles_enriched")
+        table_path(out_dir, "vehicles_enriched"))
     veh_written = spark.read.parquet(table_path(out_dir, "vehicles_enriched"))
     lookup = veh_written.select(*VEHICLE_KEYS, "vehicle_type") if "vehicle_type" in veh_written.columns \
         else veh_written.select(*VEHICLE_KEYS)
     written["casualties_enriched"] = _write(
         enrich_casualties_from(cas, context, lookup),
-        table_path(out_dir, "casualties_enriched"), "casualties_enriched")
+        table_path(out_dir, "casualties_enriched"))
     for name, n in written.items():
         log.info("wrote %s: %d rows", name, n)
     return written
