@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.checks import null_key_rows, parity_counts, parity_detail
+from kerbside.operators.checks import parity_counts, parity_detail
 from kerbside.operators.clean import (
     bbox_filter,
     dedup_keep_first,
@@ -133,13 +133,23 @@ def casualty_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     return lookup_attribute(casualties, lookup, VEHICLE_KEYS, ["vehicle_type"], validate=False)
 
 
+def nulled_child(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A child table with sentinels nulled and keys as text, not deduplicated.
+
+    Keep-first on the full key never removes a distinct (collision, reference)
+    pair, so distinct-reference counts taken here equal those of the
+    deduplicated table without its sort.
+    """
+    return normalize_keys(null_sentinels(read_table(spark, root, name)), REFERENCE_COLUMNS)
+
+
 def vehicle_parity_detail(spark: SparkSession, root: str) -> DataFrame:
-    return parity_detail(prepare_collisions_clean(spark, root), prepared_vehicles(spark, root),
+    return parity_detail(prepare_collisions_clean(spark, root), nulled_child(spark, root, "vehicles"),
                          COLLISION_KEY, "number_of_vehicles", "vehicle_reference")
 
 
 def casualty_parity_detail(spark: SparkSession, root: str) -> DataFrame:
-    return parity_detail(prepare_collisions_clean(spark, root), prepared_casualties(spark, root),
+    return parity_detail(prepare_collisions_clean(spark, root), nulled_child(spark, root, "casualties"),
                          COLLISION_KEY, "number_of_casualties", "casualty_reference")
 
 
@@ -165,9 +175,9 @@ def parity_mismatch_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_children(spark: SparkSession, root: str) -> DataFrame:
     """Distinct vehicles and casualties per collision key after deduplication."""
-    v = prepared_vehicles(spark, root).groupBy(COLLISION_KEY).agg(
+    v = nulled_child(spark, root, "vehicles").groupBy(COLLISION_KEY).agg(
         F.count_distinct(F.struct("vehicle_reference")).alias("vehicles"))
-    c = prepared_casualties(spark, root).groupBy(COLLISION_KEY).agg(
+    c = nulled_child(spark, root, "casualties").groupBy(COLLISION_KEY).agg(
         F.count_distinct(F.struct("casualty_reference")).alias("casualties"))
     v = v.withColumnRenamed(COLLISION_KEY, "_v_key")
     j = v.join(c, v["_v_key"].eqNullSafe(c[COLLISION_KEY]), "full_outer")
@@ -214,15 +224,19 @@ def _box_keep_expr(df: DataFrame):
 def not_null_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Null parent keys in the enriched child tables; reported, never raised.
 
-    The enriched tables carry the child's own key, so the count is taken on
-    the deduplicated children without building the joins.
+    The enriched tables carry the child's own key and keep one row per
+    distinct full key, so the count is the number of distinct keys among the
+    rows with a null collision key: a filter the scan can push down,
+    without the dedup sort or the joins.
     """
     parts = []
-    for name, child in (("vehicles_enriched", prepared_vehicles(spark, root)),
-                        ("casualties_enriched", prepared_casualties(spark, root))):
-        parts.append(null_key_rows(child).select(
-            F.lit(name).alias("table_name"), "null_key_rows",
-            (F.col("null_key_rows") == 0).alias("passed")))
+    for name, table, keys in (("vehicles_enriched", "vehicles", VEHICLE_KEYS),
+                              ("casualties_enriched", "casualties", CASUALTY_KEYS)):
+        child = null_sentinels(read_table(spark, root, table))
+        n = child.where(F.col(COLLISION_KEY).isNull()).select(*keys).distinct().agg(
+            F.count(F.lit(1)).cast("long").alias("null_key_rows"))
+        parts.append(n.select(F.lit(name).alias("table_name"), "null_key_rows",
+                              (F.col("null_key_rows") == 0).alias("passed")))
     return parts[0].unionByName(parts[1])
 
 
