@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.geo import connected_areas, equirectangular, grid_cells
-from kerbside.plans.prepare import prepare_collisions_clean
+from kerbside.plans.prepare import cleaned_collisions
 
 HOTSPOT_CELLS = 100
 DENSITY_FACTOR = 3.0
@@ -17,7 +17,7 @@ DENSITY_FACTOR = 3.0
 
 def cell_counts(spark: SparkSession, root: str) -> DataFrame:
     """Collisions and fatal-or-serious collisions per one-hundredth-degree cell."""
-    located = grid_cells(prepare_collisions_clean(spark, root))
+    located = grid_cells(cleaned_collisions(spark, root))
     return located.groupBy("cell_row", "cell_col").agg(
         F.count(F.lit(1)).cast("long").alias("collisions"),
         F.count_if(F.col("collision_severity").isin(1, 2)).cast("long").alias("ksi"))
@@ -64,7 +64,7 @@ def hotspot_kmeans(spark: SparkSession, root: str, k: int = 12, seed: int = 7) -
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    located = prepare_collisions_clean(spark, root).where(
+    located = cleaned_collisions(spark, root).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     y, x = equirectangular(F.col("latitude"), F.col("longitude"))
     points = located.select("collision_index", "latitude", "longitude", y.alias("_y"), x.alias("_x"))

@@ -98,12 +98,20 @@ def column_sizes(spark: SparkSession, root: str) -> DataFrame:
     return _sizes(_stats(spark, root))
 
 
-def columns_profile(spark: SparkSession, root: str) -> DataFrame:
-    """All columns of the three tables in one table sorted by table, column."""
+def columns_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All columns of the three tables in one table sorted by table, column;
+    also written as one headered CSV ``columns_profile.csv`` under
+    ``out_dir``.  The profile (one row per column) is checkpointed so the CSV
+    and the returned table come from one computation."""
+    from kerbside.sources.reports import write_profile_csv
+
     stats = _stats(spark, root)
     w = Window.orderBy("table_name", "column_name")
-    return stats.select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique",
-                        "size_bytes", F.row_number().over(w).cast("long").alias("position"))
+    out = stats.select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique",
+                       "size_bytes", F.row_number().over(w).cast("long").alias("position")).checkpoint()
+    out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
+    write_profile_csv(out.drop("position"), f"{out_dir}/columns_profile.csv")
+    return out
 
 
 def top_values(spark: SparkSession, root: str) -> DataFrame:
@@ -293,10 +301,19 @@ def sample_rows(spark: SparkSession, root: str, n: int = SAMPLE_ROWS) -> dict[st
     return out
 
 
-def sample_rows_export(spark: SparkSession, root: str, n: int = SAMPLE_ROWS) -> DataFrame:
-    """Sampled rows as (table_name, row_number, row_json)."""
+def sample_rows_export(spark: SparkSession, root: str, n: int = SAMPLE_ROWS,
+                       out_dir: str | None = None) -> DataFrame:
+    """Sampled rows as (table_name, row_number, row_json); each table's
+    sample is also written as one headered CSV ``samples/<table>_sample_<n>.csv``
+    under ``out_dir``.  Samples (at most ``n`` rows each) are checkpointed so
+    both outputs come from one computation."""
+    from kerbside.sources.reports import write_sample_csv
+
+    out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
     parts = []
     for t, df in sample_rows(spark, root, n).items():
+        df = df.checkpoint()
+        write_sample_csv(df, f"{out_dir}/samples/{t}_sample_{n}.csv")
         cols = [c for c in df.columns if c != "row_number"]
         parts.append(df.select(
             F.lit(t).alias("table_name"), "row_number",

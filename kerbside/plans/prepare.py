@@ -84,14 +84,14 @@ def _require(df: DataFrame, columns, table: str) -> None:
 
 # ----------------------------------------------------------------- queries
 
-def prepare_collisions_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The analysis-ready parent table."""
+def cleaned_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned parent table as a lazy plan (nothing written)."""
     return clean_collisions(read_table(spark, root, "collisions"))
 
 
 def collision_context(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned collisions projected to the context carried into children."""
-    return context_of(prepare_collisions_clean(spark, root))
+    return context_of(cleaned_collisions(spark, root))
 
 
 def vehicles_first_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -113,18 +113,51 @@ def prepared_casualties(spark: SparkSession, root: str) -> DataFrame:
     return prepare_child(read_table(spark, root, "casualties", ordered=True), CASUALTY_KEYS)
 
 
-def prepare_vehicles_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated vehicles with the cleaned parent's context; fails when the
-    cleaned parent repeats a key."""
+def vehicles_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated vehicles with the cleaned parent's context, as a lazy plan;
+    fails at once when the cleaned parent repeats a key."""
     return enrich_vehicles(prepared_vehicles(spark, root), collision_context(spark, root))
 
 
-def prepare_casualties_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated casualties with context and their vehicle's type."""
+def casualties_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated casualties with context and their vehicle's type, as a
+    lazy plan; fails at once when the cleaned parent repeats a key."""
     return enrich_casualties(prepared_casualties(spark, root), collision_context(spark, root),
                              prepared_vehicles(spark, root))
 
 
+def _write_and_read(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    path = table_path((out_dir or default_output_dir(spark)).rstrip("/"), name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def prepare_collisions_clean(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``collisions_clean`` (replacing earlier output), log the rows the
+    box dropped and return the written table."""
+    out = _write_and_read(spark, cleaned_collisions(spark, root), out_dir, "collisions_clean")
+    log.info("collisions: %d rows outside the box dropped",
+             read_table(spark, root, "collisions").count() - out.count())
+    return out
+
+
+def prepare_vehicles_enriched(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the parent, write ``vehicles_enriched`` (replacing earlier
+    output), log the rows dropped as repeated keys, return the written table."""
+    out = _write_and_read(spark, vehicles_enriched(spark, root), out_dir, "vehicles_enriched")
+    log.info("vehicles: %d repeated-key rows dropped", read_table(spark, root, "vehicles").count() - out.count())
+    return out
+
+
+def prepare_casualties_enriched(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the parent, write ``casualties_enriched`` (replacing earlier
+    output), log the rows dropped as repeated keys, return the written table."""
+    out = _write_and_read(spark, casualties_enriched(spark, root), out_dir, "casualties_enriched")
+    log.info("casualties: %d repeated-key rows dropped",
+             read_table(spark, root, "casualties").count() - out.count())
+    return out
+
+
 def casualty_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     """Raw casualties (repeats kept) with the vehicle type of their vehicle,
     looked up on (collision_index, vehicle_reference), null-safe."""
@@ -144,12 +177,12 @@ def nulled_child(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def vehicle_parity_detail(spark: SparkSession, root: str) -> DataFrame:
-    return parity_detail(prepare_collisions_clean(spark, root), nulled_child(spark, root, "vehicles"),
+    return parity_detail(cleaned_collisions(spark, root), nulled_child(spark, root, "vehicles"),
                          COLLISION_KEY, "number_of_vehicles", "vehicle_reference")
 
 
 def casualty_parity_detail(spark: SparkSession, root: str) -> DataFrame:
-    return parity_detail(prepare_collisions_clean(spark, root), nulled_child(spark, root, "casualties"),
+    return parity_detail(cleaned_collisions(spark, root), nulled_child(spark, root, "casualties"),
                          COLLISION_KEY, "number_of_casualties", "casualty_reference")
 
 
@@ -316,18 +349,29 @@ def enrich_casualties_from(casualties: DataFrame, context: DataFrame, lookup: Da
 
 def prepare_all(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the prepare job and return rows written per processed table."""
+    out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
     written = run_prepare(spark, root, out_dir)
-    _log_audit(spark, root)
+    log_reconciliation(spark, root, out_dir, written)
     return spark.createDataFrame([(k, v) for k, v in written.items()],
                                  "table_name string, rows_written bigint")
 
 
-def _log_audit(spark: SparkSession, root: str) -> None:
-    for r in cleaning_audit(spark, root).collect():
-        log.info("%s: %d in, %d dropped as repeated keys, %d outside the box, %d out",
-                 r.table_name, r.rows_in, r.dedup_dropped, r.box_dropped, r.rows_out)
-    for r in prepare_reconciliation(spark, root).collect():
-        log.info("reconciliation %s: %d", r.check, r.value)
+def log_reconciliation(spark: SparkSession, root: str, out_dir: str, written: dict[str, int]) -> None:
+    """Log rows dropped by dedup and by the box, null parent keys and parity
+    mismatches, taken from the written tables (cheaper than recomputing the
+    cleaning from the raw files)."""
+    raw = {t: read_table(spark, root, t).count() for t in ("collisions", "vehicles", "casualties")}
+    log.info("collisions: %d rows outside the box dropped", raw["collisions"] - written["collisions_clean"])
+    log.info("vehicles: %d repeated-key rows dropped", raw["vehicles"] - written["vehicles_enriched"])
+    log.info("casualties: %d repeated-key rows dropped", raw["casualties"] - written["casualties_enriched"])
+    clean = spark.read.parquet(table_path(out_dir, "collisions_clean"))
+    for name, declared, ref in (("vehicles_enriched", "number_of_vehicles", "vehicle_reference"),
+                                ("casualties_enriched", "number_of_casualties", "casualty_reference")):
+        child = spark.read.parquet(table_path(out_dir, name)).select(COLLISION_KEY, ref)
+        counts = parity_counts(parity_detail(clean, child, COLLISION_KEY, declared, ref)).first()
+        nulls = child.where(F.col(COLLISION_KEY).isNull()).count()
+        log.info("%s: %d rows without a collision key; %d of %d keys mismatch %s", name, nulls,
+                 counts.mismatches, counts.compared, declared)
 
 
 # ----------------------------------------------------------------- gates and validation

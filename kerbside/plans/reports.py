@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import clock_hour, parse_release_date, sunday_first_weekday
 from kerbside.operators.clean import dedup_keep_first, null_sentinels
-from kerbside.plans.prepare import prepare_collisions_clean
+from kerbside.plans.prepare import cleaned_collisions
 from kerbside.sources.tables import drop_order, read_table
 from kerbside.spec import CASUALTY_KEYS, COLLISION_KEY, VEHICLE_KEYS
 
@@ -90,7 +90,7 @@ def police_force_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_limit_severity(spark: SparkSession, root: str) -> DataFrame:
     """Severity mix per cleaned speed limit."""
-    c = prepare_collisions_clean(spark, root)
+    c = cleaned_collisions(spark, root)
     per = c.groupBy("speed_limit", "collision_severity").agg(F.count(F.lit(1)).alias("collisions"))
     w = Window.partitionBy("speed_limit")
     return per.select("speed_limit", "collision_severity", F.col("collisions").cast("long"),
