@@ -160,3 +160,87 @@ def profile_drift_by_year(spark: SparkSession, root: str, year_a: int = 2022,
     j = stats["a"].join(stats["b"], "column_name")
     return j.select("column_name", "null_pct_a", "null_pct_b", "nunique_a", "nunique_b",
                     (F.col("null_pct_b") - F.col("null_pct_a")).alias("null_pct_delta"))
+
+
+# ----------------------------------------------------------------- added data-quality views
+
+LATE_BLOCK_ROWS = 1_000_000
+
+
+def late_reports(collisions: DataFrame, block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:
+    """Collisions with a parseable date, flagged ``late`` when an earlier row
+    in file order carries a later date, with ``days_late`` behind that date.
+
+    The running maximum of dates in file order is computed in blocks of
+    ``block_rows`` rows of one file: the maximum of each block (one small row
+    per block) gives, by a window over the blocks, the maximum before each
+    block; inside a block a window partitioned by the block carries it on.
+    No window ever holds more than one block, whatever the file sizes.
+    ``collisions`` must carry the file-order column.
+    """
+    from pyspark.sql import Window
+
+    from kerbside.operators.lookup import broadcast_if_small
+    from kerbside.sources.tables import ORDER_COL
+
+    d = collisions.select(
+        F.col(f"{ORDER_COL}.file").alias("_file"), F.col(f"{ORDER_COL}.row").alias("_row"),
+        F.floor(F.col(f"{ORDER_COL}.row") / block_rows).alias("_block"),
+        COLLISION_KEY, parse_release_date(F.col("date")).alias("day"))
+    blocks = d.groupBy("_file", "_block").agg(F.max("day").alias("_block_max"))
+    before = blocks.select(
+        "_file", "_block",
+        F.max("_block_max").over(Window.orderBy("_file", "_block")
+                                 .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_block"))
+    within = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    j = d.join(broadcast_if_small(before), ["_file", "_block"])
+    seen = F.greatest(F.col("_before_block"), F.max("day").over(within))
+    out = j.withColumn("_seen", seen).where(F.col("day").isNotNull())
+    return out.select(COLLISION_KEY, "day", F.coalesce(F.col("day") < F.col("_seen"), F.lit(False)).alias("late"),
+                      F.when(F.col("day") < F.col("_seen"), F.datediff("_seen", "day")).cast("long")
+                      .alias("days_late"))
+
+
+def late_report_summary(spark: SparkSession, root: str, block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:
+    """Per month of the collision date: collisions, those reported after a
+    later-dated collision (late), their share and mean days late."""
+    late = late_reports(read_table(spark, root, "collisions", ordered=True), block_rows)
+    per = late.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("collisions"),
+        F.count_if("late").cast("long").alias("late_collisions"),
+        F.avg("days_late").alias("mean_days_late"))
+    return per.select("month", "collisions", "late_collisions",
+                      (F.col("late_collisions") / F.col("collisions")).alias("late_share"), "mean_days_late")
+
+
+def police_force_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per reporting force (code as stored): collisions and the share with a
+    missing coordinate, a position outside the box, an unusable speed limit
+    (missing, a sentinel code or off the list), an unusable date, and a
+    declared vehicle count that differs from the distinct vehicles recorded.
+
+    Vehicles are reduced to one count per collision before the join.
+    """
+    from kerbside.functions.columns import null_if_code
+    from kerbside.operators.clean import bbox_keep
+    from kerbside.spec import ALLOWED_SPEED_LIMITS, SENTINEL_CODES
+
+    col = read_table(spark, root, "collisions")
+    veh = null_sentinels(read_table(spark, root, "vehicles"))
+    recorded = veh.groupBy(F.col(COLLISION_KEY).alias("_k")).agg(
+        F.count_distinct(F.struct("vehicle_reference")).alias("_recorded"))
+    declared = null_if_code(F.col("number_of_vehicles"), SENTINEL_CODES)
+    j = col.join(recorded, col[COLLISION_KEY] == recorded["_k"], "left")
+    lat, lon = F.col("latitude"), F.col("longitude")
+    flags = {
+        "missing_position": lat.isNull() | lon.isNull(),
+        "outside_box": ~bbox_keep(lat, lon),
+        "unusable_speed_limit": ~F.coalesce(F.col("speed_limit").isin(list(ALLOWED_SPEED_LIMITS)), F.lit(False)),
+        "unusable_date": parse_release_date(F.col("date")).isNull(),
+        "vehicle_count_mismatch": (declared.isNull() & F.col("_recorded").isNull())
+        | (F.coalesce(declared, F.lit(0)) != F.coalesce(F.col("_recorded"), F.lit(0))),
+    }
+    per = j.groupBy("police_force").agg(F.count(F.lit(1)).cast("long").alias("collisions"),
+                                        *[F.count_if(c).cast("long").alias(n) for n, c in flags.items()])
+    return per.select("police_force", "collisions",
+                      *[(F.col(n) / F.col("collisions")).alias(f"{n}_share") for n in flags])

@@ -79,7 +79,9 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
         (F.sum("_file_rows").over(Window.orderBy("_of_file")
                                   .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
     offsets = offsets.select("_of_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    joined = df.join(F.broadcast(offsets), F.col(f"{ORDER_COL}.file") == F.col("_of_file"))
+    from kerbside.operators.lookup import broadcast_if_small
+
+    joined = df.join(broadcast_if_small(offsets), F.col(f"{ORDER_COL}.file") == F.col("_of_file"))
     return joined.withColumn(name, (F.col("_offset") + F.col(f"{ORDER_COL}.row") + 1).cast("long")) \
         .drop("_of_file", "_offset")
 

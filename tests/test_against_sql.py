@@ -53,6 +53,8 @@ QUERIES = {
     "date_time_validity": quality.date_time_validity,
     "code_label_coverage": quality.code_label_coverage,
     "decoded_collisions": quality.decoded_collisions,
+    "late_report_summary": quality.late_report_summary,
+    "police_force_quality_scorecard": quality.police_force_quality_scorecard,
     "hotspot_grid_cells": hotspots.hotspot_grid_cells,
 }
 
@@ -68,3 +70,13 @@ def test_every_sql_file_has_a_query():
 def test_query_matches_sql(spark, data_dir, release, name):
     root = f"{data_dir}/{release}"
     assert_same(QUERIES[name](spark, root), root, SQL[name])
+
+
+def test_late_reports_blocks_agree(spark, data_dir):
+    """Small blocks give the same flags as one block per file."""
+    from kerbside.sources.tables import read_table
+
+    col = read_table(spark, f"{data_dir}/sf0.01", "collisions", ordered=True)
+    a = quality.late_reports(col, block_rows=97)
+    b = quality.late_reports(col, block_rows=10_000_000)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
