@@ -457,3 +457,25 @@ def processed_contract_validation(spark: SparkSession, root: str, out_dir: str |
     out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
     run_prepare(spark, root, out_dir)
     return validate_processed(spark, out_dir)
+
+
+# ----------------------------------------------------------------- single cleaning steps
+
+def nulled_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Raw vehicles with sentinel codes nulled in every integer column."""
+    return null_sentinels(read_table(spark, root, "vehicles"))
+
+
+def casualties_with_text_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Raw casualties with the reference keys cast to plain-digit text."""
+    return normalize_keys(read_table(spark, root, "casualties"), REFERENCE_COLUMNS)
+
+
+def collisions_in_box(spark: SparkSession, root: str) -> DataFrame:
+    """Raw collisions without those placed clearly outside the national box."""
+    return bbox_filter(read_table(spark, root, "collisions"))
+
+
+def collisions_speed_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Raw collisions with off-list speed limits nulled."""
+    return null_outside_domain(read_table(spark, root, "collisions"))

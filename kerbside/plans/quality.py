@@ -244,3 +244,21 @@ def police_force_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
                                         *[F.count_if(c).cast("long").alias(n) for n, c in flags.items()])
     return per.select("police_force", "collisions",
                       *[(F.col(n) / F.col("collisions")).alias(f"{n}_share") for n in flags])
+
+
+NUMERIC_TEXT_COLUMNS: tuple[str, ...] = ("collision_ref_no", "time", "lsoa_of_accident_location")
+
+
+def numeric_text_values(spark: SparkSession, root: str,
+                        columns: tuple[str, ...] = NUMERIC_TEXT_COLUMNS) -> DataFrame:
+    """Each non-null value of the collisions' text columns with its numeric
+    parse, as the range and domain checks read text (null when it is not a
+    plain number)."""
+    from kerbside.functions.columns import numeric_text
+
+    col = read_table(spark, root, "collisions")
+    present = [c for c in columns if c in col.columns]
+    cells = col.select(COLLISION_KEY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in present])))
+    return cells.where(F.col("value").isNotNull()).select(
+        COLLISION_KEY, "column_name", "value", numeric_text(F.col("value")).alias("number"))

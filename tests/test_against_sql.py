@@ -12,6 +12,11 @@ from tests.sqlcheck import assert_same
 QUERIES = {
     "prepare_collisions_clean": prepare.prepare_collisions_clean,
     "collision_context": prepare.collision_context,
+    "null_sentinels": prepare.nulled_vehicles,
+    "normalize_keys": prepare.casualties_with_text_keys,
+    "bbox_filter": prepare.collisions_in_box,
+    "speed_limit_domain": prepare.collisions_speed_domain,
+    "coerce_numeric": quality.numeric_text_values,
     "vehicles_first_per_key": prepare.vehicles_first_per_key,
     "casualties_first_per_key": prepare.casualties_first_per_key,
     "prepare_vehicles_enriched": prepare.prepare_vehicles_enriched,
