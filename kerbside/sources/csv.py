@@ -32,16 +32,24 @@ def header_columns(spark: SparkSession, path: str | Sequence[str]) -> list[str]:
 
 
 def read_csv_text(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None,
-                  null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+                  null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True,
+                  nrows: int | None = None) -> DataFrame:
     """All columns as text, null tokens as null.
 
     ``path`` may be a file, a folder or a glob; all matching files are read.
     ``multi_line`` allows quoted line breaks; it reads each file in one task,
-    so exports should be split into many files for parallel reads.
+    so exports should be split into many files for parallel reads.  With
+    ``nrows`` only the first ``nrows`` rows in file order are kept (files by
+    path, then split start, then position within the split); the cut is a
+    top-k bounded by ``nrows``.
     """
     names = list(columns) if columns is not None else header_columns(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = _text_reader(spark, multi_line).schema(schema).csv(path)
+    if nrows is not None:
+        order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                         F.monotonically_increasing_id())
+        raw = raw.withColumn("_csv_order", order).orderBy("_csv_order").limit(nrows).drop("_csv_order")
     tokens = list(null_tokens)
     return raw.select(*[F.when(~F.col(n).isin(tokens), F.col(n)).alias(n) for n in names])
 
@@ -78,11 +86,13 @@ def infer_types(text: DataFrame) -> T.StructType:
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-             null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+             null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True,
+             nrows: int | None = None) -> DataFrame:
     """Read a headered CSV export with a declared schema, or with types chosen
-    from the data when ``schema`` is None."""
+    from the data when ``schema`` is None; with ``nrows`` only the first rows
+    in file order, before types are chosen."""
     columns = [f.name for f in schema.fields] if schema is not None else None
-    text = read_csv_text(spark, path, columns, null_tokens, multi_line)
+    text = read_csv_text(spark, path, columns, null_tokens, multi_line, nrows)
     return apply_schema(text, schema if schema is not None else infer_types(text))
 
 

@@ -126,6 +126,16 @@ def test_csv_inferred_types(spark, tmp_path):
     assert sorted(r.c for r in df.collect()) == ["01E2", "09:00", "x"]
 
 
+def test_csv_first_rows_in_file_order(spark, tmp_path):
+    folder = tmp_path / "capped"
+    folder.mkdir()
+    (folder / "a.csv").write_text("a,b\n1,x\n2,y\n3,z\n")
+    (folder / "b.csv").write_text("a,b\n4,1.5\n5,w\n")
+    df = read_csv(spark, str(folder), nrows=4)
+    assert sorted(r.a for r in df.collect()) == [1, 2, 3, 4]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string"]
+
+
 def test_csv_short_row_fails(spark, tmp_path):
     p = tmp_path / "short.csv"
     p.write_text("a,b,c\n1,2,3\n4,5\n")
