@@ -110,13 +110,16 @@ def column_stats(df: DataFrame, table_name: str, exact: bool = True) -> DataFram
 
 def text_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Unpivot ``columns`` (default all) into (column_name, value) as text,
-    keeping the file-order column when present."""
+    keeping the file-order column when present.  Planned as one ``Expand``
+    inside the scan's code-generated stage."""
     types = {f.name: f.dataType for f in _fields(df)}
     names = [c for c in (columns if columns is not None else types) if c in types]
     keep = [ORDER_COL] if ORDER_COL in df.columns else []
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               display_text(F.col(c), types[c]).alias("value")) for c in names])
-    return df.select(*keep, F.inline(cells))
+    if not names:
+        return df.select(*keep, F.lit(None).cast("string").alias("column_name"),
+                         F.lit(None).cast("string").alias("value")).limit(0)
+    texts = df.select(*keep, *[display_text(F.col(c), types[c]).alias(c) for c in names])
+    return texts.unpivot(keep, names, "column_name", "value")
 
 
 def top_values(df: DataFrame, table_name: str, columns: Sequence[str], k: int = 12) -> DataFrame:
