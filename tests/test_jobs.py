@@ -40,6 +40,8 @@ def write_release(spark, folder, collisions, vehicles, casualties):
 
 @pytest.fixture()
 def small_release(spark, tmp_path):
+    # Made-up collision, vehicle and casualty rows for the test, with repeated
+    # keys, sentinel codes, an orphan, a null key and out-of-box positions.
     collisions = [("C1", 2020, 51.0, -1.0, 3, 2, 1, 30), ("C2", 2021, 95.0, 0.0, 1, 1, 1, 25),
                   ("C3", 2022, None, 40.0, 2, -1, 2, 99), ("C4", 2023, 52.0, -2.0, 3, 1, 0, 70)]
     vehicles = [("C1", 2020, 1, 9), ("C1", 2020, 2, 11), ("C1", 2020, 2, 19), ("C2", 2021, 1, 9),
