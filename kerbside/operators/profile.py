@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from kerbside.functions.columns import (
     display_text,
-    is_fractional,
     is_integral,
     null_if_code,
     ratio_half_up,

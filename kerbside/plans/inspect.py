@@ -362,8 +362,11 @@ def report_sections(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     raw = {t: read_table(spark, root, t) for t in TABLES}
     shapes = _union([profile.table_shape(df, labels[t]) for t, df in raw.items()])
     stats = _union([profile.column_stats(df, labels[t]) for t, df in tables.items()])
-    examples = _union([profile.column_examples(null_sentinels(read_table(spark, root, t, ordered=True)),
-                                               labels[t], EXAMPLES_K) for t in TABLES])
+    from kerbside.sources.tables import ORDER_COL
+
+    examples = _union([profile.column_examples(
+        df if ORDER_COL in df.columns else null_sentinels(read_table(spark, root, t, ordered=True)),
+        labels[t], EXAMPLES_K) for t, df in tables.items()])
     ex = examples.groupBy("table_name", "column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "value"))), lambda e: e["value"])
         .alias("examples"))
@@ -436,15 +439,37 @@ def default_report_dir(spark: SparkSession) -> str:
 
 
 def premerge_inspection(spark: SparkSession, root: str, out_dir: str | None = None,
-                        nrows: int | None = None, emit_samples: bool = False) -> DataFrame:
+                        nrows: int | None = None, emit_samples: bool = False,
+                        persist: bool = False) -> DataFrame:
     """The whole inspection: writes ``columns_profile.csv``,
     ``premerge_profile.json`` and, with ``emit_samples``, one sample CSV per
     table under ``out_dir``; returns the scalar results in long form
-    (section, table_name, item, value)."""
-    from kerbside.sources.reports import json_document, write_json_document, write_profile_csv, write_sample_csv
+    (section, table_name, item, value), checkpointed.
+
+    The report makes about fifteen passes over the three tables.  With
+    ``persist`` the sentinel-nulled tables are kept in executor memory and
+    local disk for the run (lost blocks are recomputed from the files);
+    without it each pass rescans Parquet, reading only the columns it needs.
+    """
 
     out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
-    tables = nulled_tables(spark, root, cap=nrows)
+    tables = nulled_tables(spark, root, ordered=True, cap=nrows)
+    if persist:
+        from pyspark import StorageLevel
+
+        tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in tables.items()}
+    try:
+        return _inspect(spark, root, tables, out_dir, nrows, emit_samples)
+    finally:
+        if persist:
+            for df in tables.values():
+                df.unpersist()
+
+
+def _inspect(spark: SparkSession, root: str, tables: dict[str, DataFrame], out_dir: str,
+             nrows: int | None, emit_samples: bool) -> DataFrame:
+    from kerbside.sources.reports import json_document, write_json_document, write_profile_csv, write_sample_csv
+
     stats = _union([profile.column_stats(df, TABLE_LABELS[t]) for t, df in tables.items()])
     write_profile_csv(stats.select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique",
                                    "size_bytes"), f"{out_dir}/columns_profile.csv")
@@ -468,4 +493,4 @@ def premerge_inspection(spark: SparkSession, root: str, out_dir: str | None = No
             F.lit("ranges").alias("section"), "table_name", F.col("column_name").alias("item"),
             F.col("violations").alias("value")),
     ]
-    return _union(parts).select("section", "table_name", "item", F.col("value").cast("long"))
+    return _union(parts).select("section", "table_name", "item", F.col("value").cast("long")).checkpoint()

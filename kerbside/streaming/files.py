@@ -22,7 +22,7 @@ from kerbside.functions.columns import parse_release_date
 from kerbside.operators.clean import normalize_keys, null_sentinels
 from kerbside.operators.enrich import assert_many_to_one, left_lookup
 from kerbside.plans.prepare import clean_collisions
-from kerbside.sources.tables import ORDER_COL, drop_order, with_file_order
+from kerbside.sources.tables import ORDER_COL, with_file_order
 from kerbside.spec import COLLISION_KEY, REFERENCE_COLUMNS, VEHICLE_KEYS
 
 
@@ -141,13 +141,3 @@ def daily_counts_stream(spark: SparkSession, source: str, schema: T.StructType,
     query = writer.start()
     return _run(query) if once else query
 
-
-__all__ = [
-    "daily_counts_stream",
-    "drop_order",
-    "enrich_casualty_stream",
-    "enrich_vehicle_stream",
-    "file_stream",
-    "first_rows_per_key",
-    "ingest_collisions",
-]
