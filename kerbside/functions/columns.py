@@ -117,16 +117,35 @@ def key_text(c: Column, dtype: T.DataType) -> Column:
 
 def display_text(c: Column, dtype: T.DataType) -> Column:
     """Text form for reports: strings as stored, integers in plain digits and
-    doubles in shortest round-trip decimal with a fractional digit.
-    ``-0.0`` shows as ``0.0``."""
+    doubles in round-trip decimal with a fractional digit, written without
+    exponent (1.0E7 becomes 10000000.0).  ``-0.0`` shows as ``0.0``.  The
+    digits are Java's ``Double.toString``: shortest on JDK 19 and later, and
+    on older JDKs occasionally one digit longer for values of 16+ digits."""
     if isinstance(dtype, T.StringType):
         return c
     if is_fractional(dtype):
-        x = c.cast("double") + F.lit(0.0)
-        return x.cast("string")
+        shortest = (c.cast("double") + F.lit(0.0)).cast("string")
+        return F.when(shortest.contains("E"), plain_decimal(shortest)).otherwise(shortest)
     return c.cast("string")
 
 
+def plain_decimal(scientific: Column) -> Column:
+    """Rewrite ``d.dddE±n`` text (as Spark prints large and small doubles)
+    without exponent, keeping every digit: 1.0E7 -> 10000000.0,
+    5.9604644775390625E-8 -> 0.000000059604644775390625."""
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(scientific, pattern, 1)
+    digits = F.concat(F.regexp_extract(scientific, pattern, 2), F.regexp_extract(scientific, pattern, 3))
+    point = F.regexp_extract(scientific, pattern, 4).cast("int") + F.lit(1)
+    n = F.length(digits)
+    body = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+            .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                F.substring(digits, point + 1, n))))
+    trimmed = F.regexp_replace(F.regexp_replace(body, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
+    return F.concat(sign, trimmed)
+
+
 def ratio_half_up(num: Column, den: Column, scale: int = 100, places: int = 2) -> Column:
     """``scale * num / den`` rounded half up to ``places`` decimals, computed in
     whole numbers so that ties round exactly; null when ``den`` is 0."""
