@@ -1,7 +1,9 @@
 """Structured Streaming jobs that clean and enrich release files as they arrive.
 
 Files are picked up from a folder (or glob) and processed in arrival order,
-``max_files`` per micro-batch.  Progress and operator state live in a
+optionally at most ``max_files`` per micro-batch.  Within a micro-batch rows
+are ordered by (file path, row index), so keep-first is exact however many
+files a batch holds, provided files arrive in path order.  Progress and operator state live in a
 checkpoint folder, and results go to sinks that commit each micro-batch
 exactly once, so a stopped job restarted on the same checkpoint neither loses
 nor repeats rows.
@@ -9,14 +11,12 @@ nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbside.functions.columns import parse_release_date
 from kerbside.operators.clean import normalize_keys, null_sentinels
@@ -26,10 +26,14 @@ from kerbside.sources.tables import ORDER_COL, with_file_order
 from kerbside.spec import COLLISION_KEY, REFERENCE_COLUMNS, VEHICLE_KEYS
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int = 1,
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None,
                 ordered: bool = False) -> DataFrame:
-    """A stream of Parquet rows from files arriving under ``source``."""
-    df = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    """A stream of Parquet rows from files arriving under ``source``, at most
+    ``max_files`` new files per micro-batch (all available when None)."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    df = reader.parquet(source)
     return with_file_order(df) if ordered else df
 
 
@@ -50,7 +54,7 @@ def _append_parquet(df: DataFrame, out_dir: str, checkpoint: str, name: str,
 
 
 def ingest_collisions(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
-                      checkpoint: str, once: bool = True, max_files: int = 1) -> StreamingQuery:
+                      checkpoint: str, once: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Clean each arriving collision row and append it to ``out_dir``.
 
     Cleaning is row-local (sentinels, box, speed domain), so the query keeps
@@ -60,36 +64,58 @@ def ingest_collisions(spark: SparkSession, source: str, schema: T.StructType, ou
     return _append_parquet(cleaned, out_dir, checkpoint, "collision_ingest", once)
 
 
-def _first_per_key(columns: Sequence[str]):
-    """Group-state function: emit a key's first row (by file order) once,
-    the first time the key is seen, and remember it across batches."""
+def first_rows_per_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Streaming state of the first row per key (null equal to null).
 
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.exists
-        frames = list(batches)
-        if seen or not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        order = pd.DataFrame(rows[ORDER_COL].tolist(), columns=["file", "row"])
-        first = rows.iloc[[order.sort_values(["file", "row"], kind="stable").index[0]]]
-        state.update((True,))
-        yield first[list(columns)]
+    A streaming aggregation keeps, per key, the smallest struct led by the
+    file order (that is, the key's first row) and the latest file seen for
+    the key.  It runs in the JVM with the state store; used with
+    ``outputMode("update")`` and ``new_first_rows`` inside ``foreachBatch``.
+    """
+    payload = [c for c in events.columns if c != ORDER_COL]
+    return events.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
+        F.min(F.struct(F.col(ORDER_COL).alias("_order"), *[F.col(c) for c in payload])).alias("_first"),
+        F.max(F.col(f"{ORDER_COL}.file")).alias("_latest_file"))
 
-    return fn
 
+def new_first_rows(batch: DataFrame) -> DataFrame:
+    """From one micro-batch of ``first_rows_per_key`` updates, the first rows
+    of keys seen for the first time, as plain rows.
+
+    Files arrive in path order, so every key touched by the batch has one of
+    the batch's own files as its latest file, and a key is new exactly when
+    its first row also comes from one of them.  The batch's files (at most
+    the files of one micro-batch) are broadcast.
+    """
+    current = batch.select(F.col("_latest_file").alias("_file")).distinct()
+    fresh = batch.join(F.broadcast(current), F.col("_first._order.file") == F.col("_file"), "left_semi")
+    return fresh.select("_first.*").drop("_order")
+
+
+def _append_batches(stream: DataFrame, build, out_dir: str, checkpoint: str, name: str,
+                    once: bool) -> StreamingQuery:
+    """Run ``build(new_rows)`` on each micro-batch and write the result to
+    ``out_dir/batch_id=<id>``, overwriting that folder, so a micro-batch
+    replayed after a failure replaces its own output instead of adding to it."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        build(new_first_rows(batch)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = (stream.writeStream.outputMode("update").queryName(name)
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    return _run(query) if once else query
 
-def first_rows_per_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep only the first row per key over the whole stream (null equal to
-    null).  State is one flag per key seen, held in the state store."""
-    out_schema = T.StructType([f for f in events.schema.fields if f.name != ORDER_COL])
-    fn = _first_per_key(out_schema.fieldNames())
-    return events.groupBy(*keys).applyInPandasWithState(
-        fn, out_schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table appended by ``_append_batches``, without its batch folders."""
+    return spark.read.parquet(out_dir).drop("batch_id")
 
 
 def enrich_vehicle_stream(spark: SparkSession, source: str, schema: T.StructType, context: DataFrame,
                           out_dir: str, checkpoint: str, once: bool = True,
-                          max_files: int = 1) -> StreamingQuery:
+                          max_files: int | None = None) -> StreamingQuery:
     """Sentinels, keep-first across the stream, key text and collision
     context for arriving vehicle rows; appended to ``out_dir``.
 
@@ -98,29 +124,35 @@ def enrich_vehicle_stream(spark: SparkSession, source: str, schema: T.StructType
     """
     assert_many_to_one(context.select(COLLISION_KEY), [COLLISION_KEY], "collision context")
     events = null_sentinels(file_stream(spark, source, schema, max_files, ordered=True))
-    first = first_rows_per_key(events, VEHICLE_KEYS)
-    enriched = left_lookup(normalize_keys(first, REFERENCE_COLUMNS), context, [COLLISION_KEY])
-    return _append_parquet(enriched, out_dir, checkpoint, "vehicle_enrich", once)
+
+    def build(first: DataFrame) -> DataFrame:
+        return left_lookup(normalize_keys(first, REFERENCE_COLUMNS), context, [COLLISION_KEY])
+
+    return _append_batches(first_rows_per_key(events, VEHICLE_KEYS), build, out_dir, checkpoint,
+                           "vehicle_enrich", once)
 
 
 def enrich_casualty_stream(spark: SparkSession, source: str, schema: T.StructType, context: DataFrame,
                            vehicles: DataFrame, out_dir: str, checkpoint: str, once: bool = True,
-                           max_files: int = 1) -> StreamingQuery:
+                           max_files: int | None = None) -> StreamingQuery:
     """As ``enrich_vehicle_stream`` for casualties, plus the vehicle type of
     the casualty's vehicle from the prepared (static) vehicles."""
     from kerbside.spec import CASUALTY_KEYS
 
     assert_many_to_one(context.select(COLLISION_KEY), [COLLISION_KEY], "collision context")
     events = null_sentinels(file_stream(spark, source, schema, max_files, ordered=True))
-    first = first_rows_per_key(events, CASUALTY_KEYS)
-    enriched = left_lookup(normalize_keys(first, REFERENCE_COLUMNS), context, [COLLISION_KEY])
     lookup = vehicles.select(*VEHICLE_KEYS, "vehicle_type")
-    enriched = left_lookup(enriched, lookup, VEHICLE_KEYS, null_safe=True)
-    return _append_parquet(enriched, out_dir, checkpoint, "casualty_enrich", once)
+
+    def build(first: DataFrame) -> DataFrame:
+        enriched = left_lookup(normalize_keys(first, REFERENCE_COLUMNS), context, [COLLISION_KEY])
+        return left_lookup(enriched, lookup, VEHICLE_KEYS, null_safe=True)
+
+    return _append_batches(first_rows_per_key(events, CASUALTY_KEYS), build, out_dir, checkpoint,
+                           "casualty_enrich", once)
 
 
 def daily_counts_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,
-                        checkpoint: str, once: bool = True, max_files: int = 1) -> StreamingQuery:
+                        checkpoint: str, once: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Collisions per (day, severity), updated as late reports arrive.
 
     No watermark: a report counts however late it arrives, so the state holds

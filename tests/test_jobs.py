@@ -180,10 +180,26 @@ def test_streaming_dedup_and_restart(spark, tmp_path):
         spark.createDataFrame(rows, VEHICLES).coalesce(1).write.parquet(f"{src}/batch-{i:04d}")
         files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
     got = sorted((r.collision_index, r.vehicle_reference, r.vehicle_type, r.collision_year_y)
-                 for r in spark.read.parquet(out).collect())
+                 for r in files.read_batches(spark, out).collect())
     assert got == [("C1", "1", 9, 2019), ("C2", None, 3, None), ("C3", "2", 5, None)]
 
 
+def test_streaming_keep_first_across_files_of_one_batch(spark, tmp_path):
+    src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
+    files_rows = [[("K", 2020, 1, 1), ("L", 2020, 1, 2)], [("K", 2020, 1, 3), ("M", 2020, 1, 4)],
+                  [("K", 2020, 1, 5), ("L", 2020, 1, 6), ("N", 2020, 1, 7)]]
+    context = spark.createDataFrame([], COLLISIONS)
+    schema = spark.createDataFrame([], VEHICLES).schema
+    for i in (0, 1):
+        spark.createDataFrame(files_rows[i], VEHICLES).coalesce(1).write.parquet(f"{src}/batch-{i:04d}")
+    files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
+    spark.createDataFrame(files_rows[2], VEHICLES).coalesce(1).write.parquet(f"{src}/batch-0002")
+    files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
+    files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
+    got = sorted((r.collision_index, r.vehicle_type) for r in files.read_batches(spark, out).collect())
+    assert got == [("K", 1), ("L", 2), ("M", 4), ("N", 7)]
+
+
 def test_streaming_daily_counts_take_late_rows(spark, tmp_path):
     src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
     schema_sql = "date string, collision_severity bigint"
