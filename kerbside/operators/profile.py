@@ -143,35 +143,15 @@ def _examples_ranked(cells: DataFrame, table_name: str, k: int) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "column_name", "position", "value"))
 
 
-def column_examples(df: DataFrame, table_name: str, k: int = 10, prefix_rows: int = 10_000) -> DataFrame:
+def column_examples(df: DataFrame, table_name: str, k: int = 10) -> DataFrame:
     """First ``k`` non-null values of every column in file order, as text.
 
-    ``df`` must carry the file-order column and be unfiltered.  The table
-    begins with the first ``prefix_rows`` rows of its first file in path
-    order (found by a scan that reads no data columns); a column with
-    at least ``k`` non-null values there has all its examples there, so only
-    that prefix is ranked for it (the filter on the file path prunes the
-    other files at planning).  Columns that are sparser in the prefix are
-    ranked over the whole table, as a per-column ``row_number() <= k`` that
-    Spark limits on the map side before the shuffle.
+    ``df`` must carry the file-order column.  Planned as a per-column
+    ``row_number() <= k`` over the whole table, which Spark limits on the map
+    side before the shuffle: each task forwards at most ``k`` values per
+    column, so the shuffle stays small however large the table.
     """
-    names = [f.name for f in _fields(df)]
-    first_file = df.agg(F.min(f"{ORDER_COL}.file").alias("f")).first().f
-    if first_file is None or not names:
-        return _examples_ranked(text_columns(df), table_name, k)
-    head = df.where((F.col(f"{ORDER_COL}.file") == first_file) & (F.col(f"{ORDER_COL}.row") < prefix_rows))
-    found = head.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(names)]).first()
-    dense = [c for i, c in enumerate(names) if found[f"c{i}"] >= k]
-    sparse = [c for c in names if c not in dense]
-    parts = []
-    if dense:
-        parts.append(_examples_ranked(text_columns(head, dense), table_name, k))
-    if sparse:
-        parts.append(_examples_ranked(text_columns(df, sparse), table_name, k))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _examples_ranked(text_columns(df), table_name, k)
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str],
