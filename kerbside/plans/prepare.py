@@ -301,7 +301,8 @@ def _write(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, int]:
+def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None,
+                hot_key_rows: int | None = None) -> dict[str, int]:
     """Build, validate and write the three processed tables.
 
     Order of work: inputs and join keys are checked while the plans are
@@ -309,6 +310,9 @@ def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None) -> d
     outputs written, each replacing any earlier output whole.  The children
     are enriched from the *written* parent, which cuts the lineage so that a
     lost executor recomputes from Parquet rather than from the raw scan.
+    With ``hot_key_rows`` a collision key holding that many child rows is
+    salted over several join tasks; otherwise adaptive execution splits
+    skewed join partitions.
     """
     out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
     collisions = read_table(spark, root, "collisions")
@@ -327,30 +331,32 @@ def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None) -> d
     veh = prepare_child(vehicles, VEHICLE_KEYS)
     cas = prepare_child(casualties, CASUALTY_KEYS)
     written["vehicles_enriched"] = _write(
-        enrich_with_parent(veh, context, COLLISION_KEY, validate=False),
+        enrich_with_parent(veh, context, COLLISION_KEY, validate=False, hot_key_rows=hot_key_rows),
         table_path(out_dir, "vehicles_enriched"))
     veh_written = spark.read.parquet(table_path(out_dir, "vehicles_enriched"))
     lookup = veh_written.select(*VEHICLE_KEYS, "vehicle_type") if "vehicle_type" in veh_written.columns \
         else veh_written.select(*VEHICLE_KEYS)
     written["casualties_enriched"] = _write(
-        enrich_casualties_from(cas, context, lookup),
+        enrich_casualties_from(cas, context, lookup, hot_key_rows),
         table_path(out_dir, "casualties_enriched"))
     for name, n in written.items():
         log.info("wrote %s: %d rows", name, n)
     return written
 
 
-def enrich_casualties_from(casualties: DataFrame, context: DataFrame, lookup: DataFrame) -> DataFrame:
-    out = enrich_with_parent(casualties, context, COLLISION_KEY, validate=False)
+def enrich_casualties_from(casualties: DataFrame, context: DataFrame, lookup: DataFrame,
+                           hot_key_rows: int | None = None) -> DataFrame:
+    out = enrich_with_parent(casualties, context, COLLISION_KEY, validate=False, hot_key_rows=hot_key_rows)
     if "vehicle_type" in lookup.columns:
         out = lookup_attribute(out, lookup, VEHICLE_KEYS, ["vehicle_type"], validate=False)
     return out
 
 
-def prepare_all(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def prepare_all(spark: SparkSession, root: str, out_dir: str | None = None,
+                hot_key_rows: int | None = None) -> DataFrame:
     """Run the prepare job and return rows written per processed table."""
     out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
-    written = run_prepare(spark, root, out_dir)
+    written = run_prepare(spark, root, out_dir, hot_key_rows)
     log_reconciliation(spark, root, out_dir, written)
     return spark.createDataFrame([(k, v) for k, v in written.items()],
                                  "table_name string, rows_written bigint")

@@ -84,6 +84,18 @@ def test_prepare_all_fails_before_writing_and_reruns_identically(spark, small_re
     assert not os.path.exists(target)
 
 
+def test_prepare_all_salted_writes_the_same_tables(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    plain, salted = fresh(tmp_path, "plain"), fresh(tmp_path, "salted")
+    prepare.prepare_all(spark, root, plain)
+    prepare.prepare_all(spark, root, salted, hot_key_rows=500)
+    for name in ("vehicles_enriched", "casualties_enriched"):
+        a = spark.read.parquet(f"{plain}/{name}.parquet")
+        b = spark.read.parquet(f"{salted}/{name}.parquet")
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_prepare_all_reports_missing_inputs(spark, tmp_path):
     with pytest.raises(Exception):
         prepare.prepare_all(spark, fresh(tmp_path, "nothing"), fresh(tmp_path, "out"))

@@ -232,3 +232,26 @@ def test_release_dates(spark):
                                "date string")
     got = [r.d for r in df.select(parse_release_date(F.col("date")).alias("d")).collect()]
     assert [str(x) if x else None for x in got] == ["2020-02-01", "2020-02-01", None, None, None]
+
+
+def test_salted_lookup_equals_plain_and_spreads_hot_key(spark):
+    from kerbside.operators.enrich import left_lookup, salted_left_lookup
+
+    # Made-up child rows: one key holds most of them, plus nulls and an orphan.
+    rows = [("HOT", i, i % 7) for i in range(3000)] + [("A", 1, 1), ("B", 2, 2), (None, 3, 3), ("Z", 4, 4)]
+    child = spark.createDataFrame(rows, "collision_index string, vehicle_reference bigint, v bigint")
+    parent = spark.createDataFrame([("HOT", 10, "h"), ("A", 11, "a"), ("B", 12, "b")],
+                                   "collision_index string, v bigint, name string")
+    plain = left_lookup(child, parent, ["collision_index"])
+    salted = salted_left_lookup(child, parent, ["collision_index"], hot_rows=1000, buckets=8)
+    assert salted.columns == plain.columns == ["collision_index", "vehicle_reference", "v_x", "v_y", "name"]
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        per_task = (salted_left_lookup(child, parent, ["collision_index"], hot_rows=1000, buckets=8)
+                    .groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(r["count"] for r in per_task) < 2000
