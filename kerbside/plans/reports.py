@@ -166,3 +166,21 @@ def make_model_counts(spark: SparkSession, root: str) -> DataFrame:
     veh = drop_order(dedup_keep_first(read_table(spark, root, "vehicles", ordered=True), VEHICLE_KEYS))
     return veh.groupBy(normalize_make_model(F.col("generic_make_model")).alias("make_model")).agg(
         F.count(F.lit(1)).cast("long").alias("vehicles"))
+
+
+def junction_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Collisions and fatal-or-serious share by junction detail and first road
+    class, on the cleaned collisions (codes nulled, box applied)."""
+    c = cleaned_collisions(spark, root)
+    per = c.groupBy("junction_detail", "first_road_class").agg(
+        F.count(F.lit(1)).alias("collisions"), F.count_if(_ksi()).alias("ksi"))
+    return per.select("junction_detail", "first_road_class", F.col("collisions").cast("long"),
+                      F.col("ksi").cast("long"), (F.col("ksi") / F.col("collisions")).alias("ksi_share"))
+
+
+def casualty_age_band_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Casualties per collision year (the casualty's own) by age band and
+    severity, after sentinel nulling and keep-first on the casualty key."""
+    cas = nulled_first_per_key(spark, root, "casualties", CASUALTY_KEYS)
+    return cas.groupBy("collision_year", "age_band_of_casualty", "casualty_severity").agg(
+        F.count(F.lit(1)).cast("long").alias("casualties"))

@@ -69,6 +69,8 @@ QUERIES = {
     "decoded_collisions": quality.decoded_collisions,
     "late_report_summary": quality.late_report_summary,
     "police_force_quality_scorecard": quality.police_force_quality_scorecard,
+    "junction_severity": reports.junction_severity,
+    "casualty_age_band_trend": reports.casualty_age_band_trend,
     "hotspot_grid_cells": hotspots.hotspot_grid_cells,
     "hotspot_grid_clusters": hotspots.hotspot_grid_clusters,
     "premerge_contracts_capped": inspect.premerge_contracts_capped,
