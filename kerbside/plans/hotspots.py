@@ -43,9 +43,8 @@ def hotspot_grid_clusters(spark: SparkSession, root: str,
     with m the mean collisions per non-empty cell.
     """
     counts = cell_counts(spark, root).checkpoint()
-    mean = counts.agg(F.avg("collisions").alias("m"))
-    dense = (counts.join(F.broadcast(mean))
-             .where(F.col("collisions") >= F.greatest(F.lit(2.0), F.lit(density_factor) * F.col("m")))
+    mean = counts.agg(F.avg("collisions").alias("m")).first().m or 0.0
+    dense = (counts.where(F.col("collisions") >= max(2.0, density_factor * mean))
              .select("cell_row", "cell_col", "collisions")).checkpoint()
     areas = connected_areas(dense)
     sizes = areas.groupBy("area_row", "area_col").agg(F.count(F.lit(1)).cast("long").alias("area_cells"))

@@ -101,3 +101,13 @@ def test_late_reports_blocks_agree(spark, data_dir):
     a = quality.late_reports(col, block_rows=97)
     b = quality.late_reports(col, block_rows=10_000_000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_plans_have_no_pair_joins_or_python(spark, data_dir, name):
+    """No query plans a Cartesian product, a nested-loop join or a Python
+    operator over the data."""
+    df = QUERIES[name](spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "ArrowEval"):
+        assert banned not in plan, banned
