@@ -314,3 +314,28 @@ def test_scan_prunes_columns(spark, data_dir):
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "ReadSchema: struct<collision_year:bigint,collision_severity:bigint>" in formatted
+
+
+def test_inspection_writes_its_reports(spark, data_dir, tmp_path):
+    import glob
+    import json
+
+    out = fresh(tmp_path, "profile")
+    summary = inspect.premerge_inspection(spark, f"{data_dir}/sf0.001", out_dir=out, emit_samples=True)
+    assert {r.section for r in summary.collect()} == {"shapes", "sentinels", "contracts", "ranges"}
+    profile_csv = glob.glob(f"{out}/columns_profile.csv/*.csv")
+    assert len(profile_csv) == 1
+    lines = open(profile_csv[0]).read().splitlines()
+    assert lines[0] == "table_name,column_name,dtype,non_null,null_pct,nunique,size_bytes"
+    assert len(lines) == 1 + 23 + 16 + 15
+    keys = [tuple(line.split(",")[:2]) for line in lines[1:]]
+    assert keys == sorted(keys)
+    docs = glob.glob(f"{out}/premerge_profile.json/*.txt")
+    assert len(docs) == 1
+    doc = json.loads(open(docs[0]).read())
+    assert list(doc) == ["paths", "shapes", "profiles", "ranges", "categories_top", "years_present",
+                         "contracts", "issues", "run"]
+    assert doc["run"] == {"nrows": None, "emit_samples": True}
+    for t in ("collisions", "vehicles", "casualties"):
+        sample = glob.glob(f"{out}/samples/{t}_sample_1000.csv/*.csv")
+        assert len(sample) == 1 and len(open(sample[0]).read().splitlines()) >= 2
