@@ -60,14 +60,15 @@ def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts, A-Z lower-cased, and the number of
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, A-Z lower-cased if asked for, and the number of
     the first word of each text (one more than there are texts). Words are runs
     without ASCII white space."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    if lower:
+        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
     inside = (data != 32) & ((data < 9) | (data > 13))
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
