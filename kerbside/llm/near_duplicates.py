@@ -150,7 +150,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents are linked if their sets of five-word shingles share at least 75 % of
     their union. Returned are doc_id, n_shingles, component_id (the smallest doc_id that
-    links reach) and kept (doc_id = component_id).
+    links reach), kept (doc_id = component_id), text_key (a hash of the text) and group_key (the
+    same for all rows of a group, null without shingles).
 
     Equal sets become one node first. MinHash bands then bring candidates together:
     every node of a bucket meets the bucket's leader, the node with the most company over
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         component = connected_components(links.unionAll(_confirmed(more, found)))
 
     grouped = (
-        signed.select("doc_id", "n_shingles", "set_id")
+        signed.select("doc_id", "text_key", "n_shingles", "set_id")
         .join(component.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component_id", "set_id")).drop("component_id")
     )
@@ -219,10 +220,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component_id = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return (
         grouped.join(smallest, "component", "left").withColumn("component_id", component_id)
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+                "text_key", F.col("component").alias("group_key"))
     )
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet")).drop("text_key", "group_key")
