@@ -15,16 +15,16 @@ from pyspark.sql import types as T
 # ASCII white space trimmed before numeric parsing.
 _ASCII_SPACE = "[ \\t\\n\\r\\f\\u000B]"
 # Optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Optional '-' and digits: the only text read as a whole number.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Plain decimal: optional sign, digits, optional fraction, no exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Dates in the release: dd/mm/yyyy, or yyyy-mm-dd in a few rows.
-DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Clock times HH:MM, 00-23 and 00-59.
-HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 INTEGRAL_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 

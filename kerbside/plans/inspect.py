@@ -37,23 +37,21 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def raw_tables(spark: SparkSession, root: str, ordered: bool = False) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t, ordered) for t in TABLES}
+def raw_tables(spark: SparkSession, root: str, ordered: bool = False,
+               cap: int | None = None) -> dict[str, DataFrame]:
+    """The raw tables, optionally cut to their first ``cap`` rows in file
+    order, each table independently."""
+    tables = {t: read_table(spark, root, t, ordered or cap is not None) for t in TABLES}
+    if cap is not None:
+        tables = {t: first_rows(df, cap) for t, df in tables.items()}
+    return tables if ordered else {t: drop_order(df) for t, df in tables.items()}
 
 
 def nulled_tables(spark: SparkSession, root: str, ordered: bool = False,
                   cap: int | None = None) -> dict[str, DataFrame]:
     """The raw tables after sentinel nulling, optionally cut to their first
     ``cap`` rows in file order, each table independently."""
-    out = {}
-    for t in TABLES:
-        df = read_table(spark, root, t, ordered=ordered or cap is not None)
-        if cap is not None:
-            df = first_rows(df, cap)
-            if not ordered:
-                df = drop_order(df)
-        out[t] = null_sentinels(df)
-    return out
+    return {t: null_sentinels(df) for t, df in raw_tables(spark, root, ordered, cap).items()}
 
 
 # ----------------------------------------------------------------- shapes and profiles
@@ -355,18 +353,14 @@ REPORT_SECTIONS = ("paths", "shapes", "profiles", "ranges", "categories_top", "y
 
 def report_sections(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                     options: dict[str, object]) -> DataFrame:
-    """The JSON report's sections as (position, section, body) rows."""
+    """The JSON report's sections as (position, section, body) rows; all of
+    them describe ``tables``, which carry their file order."""
     from kerbside.sources.tables import table_path
 
     labels = TABLE_LABELS
-    raw = {t: read_table(spark, root, t) for t in TABLES}
-    shapes = _union([profile.table_shape(df, labels[t]) for t, df in raw.items()])
+    shapes = _union([profile.table_shape(df, labels[t]) for t, df in tables.items()])
     stats = _union([profile.column_stats(df, labels[t]) for t, df in tables.items()])
-    from kerbside.sources.tables import ORDER_COL
-
-    examples = _union([profile.column_examples(
-        df if ORDER_COL in df.columns else null_sentinels(read_table(spark, root, t, ordered=True)),
-        labels[t], EXAMPLES_K) for t, df in tables.items()])
+    examples = _union([profile.column_examples(df, labels[t], EXAMPLES_K) for t, df in tables.items()])
     ex = examples.groupBy("table_name", "column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "value"))), lambda e: e["value"])
         .alias("examples"))
@@ -383,7 +377,8 @@ def report_sections(spark: SparkSession, root: str, tables: dict[str, DataFrame]
         ratio_half_up(F.col("size_bytes"), F.lit(1048576), scale=1).alias("memory_mb"), "columns").alias("v"))
     ranges = _union([checks.range_violations(df, labels[t]) for t, df in tables.items()])
     ranges = ranges.groupBy("table_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "violations"))).alias("v"))
+        F.map_from_entries(F.collect_list(F.struct(
+            "column_name", F.struct(F.col("lo").alias("min"), F.col("hi").alias("max"), "violations")))).alias("v"))
     top = _union([profile.top_values(df, labels[t], CATEGORICAL_COLUMNS, TOP_K) for t, df in tables.items()])
     top = top.groupBy("table_name", "column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "value", "count"))),
@@ -422,7 +417,7 @@ def profile_json_report(spark: SparkSession, root: str, out_dir: str | None = No
     under ``out_dir``; returns its sections (position, section, body)."""
     from kerbside.sources.reports import json_document, write_json_document
 
-    tables = nulled_tables(spark, root, cap=nrows)
+    tables = nulled_tables(spark, root, ordered=True, cap=nrows)
     sections = report_sections(spark, root, tables, {"nrows": nrows, "emit_samples": emit_samples})
     out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
     write_json_document(json_document(sections), f"{out_dir}/premerge_profile.json")
@@ -433,9 +428,11 @@ def profile_json_report(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def default_report_dir(spark: SparkSession) -> str:
-    from kerbside.session import shared_dir
+    """Reports of each run go to a folder of their own under the shared
+    checkpoint folder unless the caller names one."""
+    from kerbside.session import scratch_path
 
-    return f"{shared_dir(spark)}/kerbside-profile"
+    return scratch_path(spark, "profile")
 
 
 def premerge_inspection(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -476,9 +473,10 @@ def _inspect(spark: SparkSession, root: str, tables: dict[str, DataFrame], out_d
     sections = report_sections(spark, root, tables, {"nrows": nrows, "emit_samples": emit_samples})
     write_json_document(json_document(sections), f"{out_dir}/premerge_profile.json")
     if emit_samples:
-        for t, df in sample_rows(spark, root).items():
+        for t, df in sample_rows(spark, root, min(SAMPLE_ROWS, nrows or SAMPLE_ROWS)).items():
             write_sample_csv(df, f"{out_dir}/samples/{t}_sample_{SAMPLE_ROWS}.csv")
-    raw = {t: read_table(spark, root, t) for t in TABLES}
+    raw = raw_tables(spark, root, cap=nrows)
+    top = _union([profile.top_values(df, TABLE_LABELS[t], CATEGORICAL_COLUMNS, TOP_K) for t, df in tables.items()])
     parts = [
         _union([profile.table_shape(df, TABLE_LABELS[t]) for t, df in raw.items()]).select(
             F.lit("shapes").alias("section"), "table_name",
@@ -492,5 +490,16 @@ def _inspect(spark: SparkSession, root: str, tables: dict[str, DataFrame], out_d
         _union([checks.range_violations(df, TABLE_LABELS[t]) for t, df in tables.items()]).select(
             F.lit("ranges").alias("section"), "table_name", F.col("column_name").alias("item"),
             F.col("violations").alias("value")),
+        _union([checks.years_present(df).select(
+            F.lit("years_present").alias("section"), F.lit(TABLE_LABELS[t]).alias("table_name"),
+            F.lit("collision_year").alias("item"), F.col("collision_year").alias("value"))
+            for t, df in tables.items()]),
+        top.select(F.lit("top_values").alias("section"), "table_name",
+                   F.concat_ws("=", "column_name", "value").alias("item"), F.col("count").alias("value")),
+        stats.select(F.lit("columns").alias("section"), "table_name", F.inline(F.array(*[
+            F.struct(F.concat_ws(".", "column_name", F.lit(n)).alias("item"), F.col(n).cast("long").alias("value"))
+            for n in ("non_null", "nunique", "size_bytes")]))),
+        issues_from(tables).select(F.lit("issues").alias("section"), "table_name", F.col("check").alias("item"),
+                                   F.col("n").alias("value")),
     ]
     return _union(parts).select("section", "table_name", "item", F.col("value").cast("long")).checkpoint()

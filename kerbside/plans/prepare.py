@@ -25,7 +25,7 @@ from kerbside.operators.clean import (
     project_present,
 )
 from kerbside.operators.enrich import assert_many_to_one, enrich_with_parent, lookup_attribute
-from kerbside.session import shared_dir
+from kerbside.session import scratch_path
 from kerbside.sources.tables import drop_order, read_table, table_path
 from kerbside.spec import (
     CASUALTY_KEYS,
@@ -274,7 +274,8 @@ def not_null_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Null parent keys and parity mismatches of the prepared tables."""
+    """Null parent keys and parity mismatches of the prepared tables; logs the
+    two mismatch counts."""
     nulls = not_null_key_check(spark, root).select(
         F.when(F.col("table_name") == "vehicles_enriched", "vehicles_null_key")
         .otherwise("casualties_null_key").alias("check"),
@@ -283,15 +284,18 @@ def prepare_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.lit("vehicle_count_mismatches").alias("check"), F.col("mismatches").alias("value"))
     c = casualty_count_parity(spark, root).select(
         F.lit("casualty_count_mismatches").alias("check"), F.col("mismatches").alias("value"))
-    return nulls.unionByName(v).unionByName(c)
+    found = nulls.unionByName(v).unionByName(c).checkpoint()
+    for row in found.where(F.col("check").endswith("mismatches")).collect():
+        log.info("%s: %d", row.check, row.value)
+    return found
 
 
 # ----------------------------------------------------------------- the written job
 
 def default_output_dir(spark: SparkSession) -> str:
-    """Processed tables live under the cluster-shared checkpoint folder unless
-    the caller names a folder."""
-    return f"{shared_dir(spark)}/kerbside-processed"
+    """Processed tables live in a folder of their own for each run, under the
+    cluster-shared checkpoint folder, unless the caller names one."""
+    return scratch_path(spark, "processed")
 
 
 def _write(df: DataFrame, path: str) -> int:
@@ -398,7 +402,7 @@ def strict_quality_gate(spark: SparkSession, root: str, strict: bool = False,
     issue_count = issues_from(nulled_tables(spark, root)).count()
     if strict and issue_count > 0:
         raise QualityGateError(f"{issue_count} inspection issue(s); prepare job not run")
-    run_prepare(spark, root, out_dir)
+    prepare_all(spark, root, out_dir)
     return spark.createDataFrame([(issue_count == 0, issue_count)], "passed boolean, issue_count bigint")
 
 

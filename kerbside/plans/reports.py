@@ -126,8 +126,9 @@ def vehicle_type_involvement(spark: SparkSession, root: str) -> DataFrame:
     j = per_key.join(parents, per_key[COLLISION_KEY] == parents["_k"])
     return j.groupBy("vehicle_type").agg(
         F.sum("n").cast("long").alias("vehicles"),
-        F.count_distinct(COLLISION_KEY).cast("long").alias("collisions"),
-        F.count_distinct(F.when(F.col("_fatal"), F.col(COLLISION_KEY))).cast("long").alias("fatal_collisions"))
+        # One row per collision and type, so plain counts are distinct counts.
+        F.count(F.lit(1)).cast("long").alias("collisions"),
+        F.count_if("_fatal").cast("long").alias("fatal_collisions"))
 
 
 def driver_age_band_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "n/a", "NULL", "null", "None",
 
 def _text_reader(spark: SparkSession, multi_line: bool):
     return (spark.read.option("header", True).option("mode", "FAILFAST").option("escape", '"')
-            .option("multiLine", multi_line).option("encoding", "UTF-8")
+            .option("enforceSchema", False).option("multiLine", multi_line).option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
@@ -36,6 +36,10 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], columns: Seque
                   nrows: int | None = None) -> DataFrame:
     """All columns as text, null tokens as null.
 
+    Columns are found by the names in the header, in whatever order
+    ``columns`` lists them.  All files of one call must have the same header;
+    a file with another one fails the read.
+
     ``path`` may be a file, a folder or a glob; all matching files are read.
     ``multi_line`` allows quoted line breaks; it reads each file in one task,
     so exports should be split into many files for parallel reads.  With
@@ -43,8 +47,11 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], columns: Seque
     path, then split start, then position within the split); the cut is a
     top-k bounded by ``nrows``.
     """
-    names = list(columns) if columns is not None else header_columns(spark, path)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    header = header_columns(spark, path)
+    names = list(columns) if columns is not None else header
+    if missing := [n for n in names if n not in header]:
+        raise ValueError(f"columns missing from the header: {missing}")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
     raw = _text_reader(spark, multi_line).schema(schema).csv(path)
     if nrows is not None:
         order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),

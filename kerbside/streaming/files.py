@@ -78,28 +78,47 @@ def first_rows_per_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max(F.col(f"{ORDER_COL}.file")).alias("_latest_file"))
 
 
-def new_first_rows(batch: DataFrame) -> DataFrame:
+def new_first_rows(batch: DataFrame, earlier: str | None) -> DataFrame:
     """From one micro-batch of ``first_rows_per_key`` updates, the first rows
     of keys seen for the first time, as plain rows.
 
-    Files arrive in path order, so every key touched by the batch has one of
-    the batch's own files as its latest file, and a key is new exactly when
-    its first row also comes from one of them.  The batch's files (at most
-    the files of one micro-batch) are broadcast.
+    Files arrive in path order, so a key is new exactly when its first row
+    comes from a file after ``earlier``, the last file of all earlier
+    micro-batches (None if there was none).
     """
-    current = batch.select(F.col("_latest_file").alias("_file")).distinct()
-    fresh = batch.join(F.broadcast(current), F.col("_first._order.file") == F.col("_file"), "left_semi")
+    fresh = batch if earlier is None else batch.where(F.col("_first._order.file") > earlier)
     return fresh.select("_first.*").drop("_order")
 
 
+def _last_file_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """The last file that the micro-batches before ``batch_id`` held."""
+    if batch_id == 0:
+        return None
+    seen = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    return seen.agg(F.max("last_file")).first()[0]
+
+
 def _append_batches(stream: DataFrame, build, out_dir: str, checkpoint: str, name: str,
                     once: bool) -> StreamingQuery:
     """Run ``build(new_rows)`` on each micro-batch and write the result to
     ``out_dir/batch_id=<id>``, overwriting that folder, so a micro-batch
-    replayed after a failure replaces its own output instead of adding to it."""
+    replayed after a failure replaces its own output instead of adding to it.
+    The last file of each micro-batch is noted beside the query's progress.
+    Adaptive execution is on for these joins, so that a hot key is split."""
+    seen = f"{checkpoint.rstrip('/')}/last-files"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        build(new_first_rows(batch)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        earlier = _last_file_before(spark, seen, batch_id)
+        batch = batch.persist()
+        batch.agg(F.max("_latest_file").alias("last_file")).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        streaming = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            build(new_first_rows(batch, earlier)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", streaming)
+            batch.unpersist()
 
     writer = (stream.writeStream.outputMode("update").queryName(name)
               .option("checkpointLocation", checkpoint).foreachBatch(publish))

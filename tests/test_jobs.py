@@ -182,6 +182,55 @@ def test_merge_release_replaces_inserts_and_is_repeatable(spark, tmp_path):
     assert spark.read.parquet(target).count() == 4
 
 
+def test_merge_release_after_a_stop_applies_both_releases(spark, tmp_path):
+    target = fresh(tmp_path, "target")
+    kind = "k string, v bigint"
+    # As a run leaves it that stopped between the two renames: the merge of A and B is complete.
+    spark.createDataFrame([("A", 1)], kind).write.parquet(f"{target}._previous-x")
+    spark.createDataFrame([("A", 1), ("B", 2)], kind).write.parquet(f"{target}._merge-x")
+    assert merge_release(spark, target, spark.createDataFrame([("C", 3)], kind), "k") == 3
+    assert sorted(r.k for r in spark.read.parquet(target).collect()) == ["A", "B", "C"]
+
+
+def test_merge_release_does_not_multiply_a_null_key(spark, tmp_path):
+    target = fresh(tmp_path, "target")
+    spark.createDataFrame([("A", 1)], "k string, v bigint").write.parquet(target)
+    release = spark.createDataFrame([(None, 2)], "k string, v bigint")
+    assert merge_release(spark, target, release, "k") == 2
+    assert merge_release(spark, target, release, "k") == 2
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("b,a\n2,x\n")
+    schema = spark.createDataFrame([], "a string, b bigint").schema
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path / "one.csv"), schema=schema).collect()] == [("x", 2)]
+    (tmp_path / "two.csv").write_text("a,b\ny,3\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path / "*.csv"), schema=schema).collect()
+
+
+def test_streaming_keeps_keys_that_a_later_file_of_the_batch_repeats(spark, tmp_path):
+    src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
+    context = spark.createDataFrame([], COLLISIONS)
+    schema = spark.createDataFrame([], VEHICLES).schema
+    for i, keys in enumerate(["KL", "KLM"]):
+        rows = [(k, 2020, 1, 10 * i + n) for n, k in enumerate(keys)]
+        spark.createDataFrame(rows, VEHICLES).coalesce(1).write.parquet(f"{src}/batch-{i:04d}")
+    for _ in range(2):
+        files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
+    spark.createDataFrame([("L", 2020, 1, 30), ("N", 2020, 1, 31)], VEHICLES).coalesce(1).write.parquet(f"{src}/batch-0002")
+    files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
+    got = sorted((r.collision_index, r.vehicle_type) for r in files.read_batches(spark, out).collect())
+    assert got == [("K", 0), ("L", 1), ("M", 12), ("N", 31)]
+
+
+def test_capped_inspection_describes_the_same_rows(spark, data_dir, tmp_path):
+    found = inspect.premerge_inspection(spark, f"{data_dir}/sf0.001", out_dir=fresh(tmp_path, "capped"), nrows=50)
+    rows = {(r.section, r.table_name, r.item): r.value for r in found.collect()}
+    assert {v for (s, _, item), v in rows.items() if s == "shapes" and item == "rows"} == {50}
+    assert max(v for (s, _, item), v in rows.items() if s == "columns" and item.endswith("non_null")) == 50
+
+
 def test_streaming_dedup_and_restart(spark, tmp_path):
     src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
     batches = [[("C1", 2020, 1, 9), ("C1", 2020, 1, 10), ("C2", 2020, None, 3)],
@@ -322,7 +371,8 @@ def test_inspection_writes_its_reports(spark, data_dir, tmp_path):
 
     out = fresh(tmp_path, "profile")
     summary = inspect.premerge_inspection(spark, f"{data_dir}/sf0.001", out_dir=out, emit_samples=True)
-    assert {r.section for r in summary.collect()} == {"shapes", "sentinels", "contracts", "ranges"}
+    assert {r.section for r in summary.collect()} >= {
+        "shapes", "sentinels", "contracts", "ranges", "years_present", "top_values", "columns"}
     profile_csv = glob.glob(f"{out}/columns_profile.csv/*.csv")
     assert len(profile_csv) == 1
     lines = open(profile_csv[0]).read().splitlines()
