@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     signed = written(texts.mapInArrow(_signatures, _SIGNATURES), "signatures")
     filled = signed.where("n_shingles > 0")
-    owner = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("o"))
-    sets = written(owner.select("set_id", "o.doc_id", "o.text_key"), "sets")
+    owner = filled.groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("o"), F.min("doc_id").alias("smallest"))
+    sets = written(owner.select("set_id", "o.doc_id", "o.text_key", "smallest"), "sets")
     chosen = filled.join(sets, (filled.set_id == sets.set_id) & filled.doc_id.eqNullSafe(sets.doc_id)
                          & (filled.text_key == sets.text_key), "left_semi").dropDuplicates(["set_id"])
     nodes = written(chosen.select("set_id", *(f"sketch{k}" for k in range(WORDS)), "bands"), "nodes")
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     smallest = (
         sets.join(component.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .groupBy(F.coalesce("component_id", "set_id").alias("component")).agg(F.min("doc_id").alias("smallest"))
+        .groupBy(F.coalesce("component_id", "set_id").alias("component")).agg(F.min("smallest").alias("smallest"))
     )
     component_id = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return (
