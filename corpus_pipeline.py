@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """One document of each group of near-duplicates, the one with the smallest doc_id.
     Of rows that repeat a document exactly one stays."""
     groups = near_duplicates(docs)
-    first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("k"))
-    chosen = first.select("k.*").unionAll(groups.where("group_key is null").select("doc_id", "text_key").distinct())
+    first = groups.where("group_key is not null").groupBy("group_key").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("k"))
+    chosen = first.select("k.doc_id", "k.text_key").unionAll(groups.where("group_key is null").select("doc_id", "text_key").distinct())
     rows = groups.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"))
     same = chosen.doc_id.eqNullSafe(rows.doc_id) & (chosen.text_key == rows.text_key)
     chosen = written(chosen.join(rows, same).select(chosen.doc_id, chosen.text_key, "n"), "chosen-documents")
