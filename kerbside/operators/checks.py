@@ -137,8 +137,3 @@ def year_disagreements(child: DataFrame, parent: DataFrame, key: str = "collisio
     differs = ~F.col("child_year").eqNullSafe(F.col("parent_year"))
     return (j.where(differs).groupBy("child_year", "parent_year")
             .agg(F.sum("n").cast("long").alias("rows")))
-
-
-def null_key_rows(df: DataFrame, key: str = "collision_index") -> DataFrame:
-    """One row ``null_key_rows``: rows whose key is null."""
-    return df.agg(F.count_if(F.col(key).isNull()).cast("long").alias("null_key_rows"))

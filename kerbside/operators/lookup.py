@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension table (in bytes of its rows as text) that is shipped whole to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows take at most ``max_bytes``.
 
-    The count is an action over the (small) table; beyond the bound the
+    Measuring them is an action over the (small) table; beyond the bound the
     table is joined by the planner's own choice, normally a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

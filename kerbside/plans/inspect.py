@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import checks, profile
 from kerbside.operators.clean import null_sentinels
-from kerbside.sources.tables import drop_order, first_rows, read_table, with_row_number
+from kerbside.sources.tables import drop_order, first_rows, read_table
 from kerbside.spec import (
     ALLOWED_SPEED_LIMITS,
     CAPPED_ROWS,
@@ -293,8 +293,7 @@ def sample_rows(spark: SparkSession, root: str, n: int = SAMPLE_ROWS) -> dict[st
     with their 1-based position."""
     out = {}
     for t in TABLES:
-        df = with_row_number(read_table(spark, root, t, ordered=True), "row_number")
-        df = df.where(F.col("row_number") <= n)
+        df = first_rows(read_table(spark, root, t, ordered=True), n, "row_number")
         out[t] = null_sentinels(drop_order(df), exclude=["row_number"])
     return out
 
@@ -503,3 +502,56 @@ def _inspect(spark: SparkSession, root: str, tables: dict[str, DataFrame], out_d
                                    F.col("n").alias("value")),
     ]
     return _union(parts).select("section", "table_name", "item", F.col("value").cast("long")).checkpoint()
+
+
+# ----------------------------------------------------------------- exports as input
+
+def _long_form(df: DataFrame, section: str, item: str | None = None, position: str | None = None,
+               leave_out: tuple[str, ...] = ()) -> DataFrame:
+    """One row per result row and remaining column: numbers under ``number``,
+    text under ``text``."""
+    null_text, null_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    values = []
+    for f in df.schema.fields:
+        if f.name in ("table_name", item, position, *leave_out):
+            continue
+        is_text = f.dataType.typeName() == "string"
+        values.append(F.struct(F.lit(f.name).alias("metric"),
+                               (null_number if is_text else F.col(f.name).cast("double")).alias("number"),
+                               (F.col(f.name) if is_text else null_text).alias("text")))
+    return df.select(F.lit(section).alias("section"), "table_name",
+                     (F.col(item) if item else null_text).alias("item"),
+                     (F.col(position) if position else F.lit(None)).cast("bigint").alias("position"),
+                     F.inline(F.array(*values)))
+
+
+def inspection_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every result of the inspection in one long table (section, table_name,
+    item, position, metric, number, text). Years are numbered in ascending order."""
+    years = years_present(spark, root)
+    place = F.row_number().over(Window.partitionBy("table_name").orderBy("collision_year"))
+    stats = _stats(spark, root).select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique", "size_bytes")
+    profile_rows = stats.withColumn("position", F.row_number().over(Window.orderBy("table_name", "column_name")))
+    return _union([
+        _long_form(table_shapes(spark, root), "table_shapes"),
+        _long_form(sentinel_null_delta(spark, root), "sentinel_null_delta"),
+        _long_form(premerge_contract_summary(spark, root), "premerge_contract_summary", "check"),
+        _long_form(inspection_issues(spark, root), "inspection_issues", None, "seq", ("check",)),
+        _long_form(range_violations(spark, root), "range_violations", "column_name"),
+        _long_form(years.withColumn("position", place), "years_present", None, "position"),
+        _long_form(top_values(spark, root), "top_values", "column_name", "rank"),
+        _long_form(column_examples(spark, root), "column_examples", "column_name", "position"),
+        _long_form(profile_rows, "columns_profile", "column_name", "position"),
+    ])
+
+
+def inspect_csv_release(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        emit_samples: bool = False) -> DataFrame:
+    """Inspect a folder of CSV exports: writes the reports of
+    ``premerge_inspection`` under ``out_dir`` and returns all its results."""
+    from kerbside.session import scratch_path
+    from kerbside.sources.csv import stage_release
+
+    root = stage_release(spark, folder, scratch_path(spark, "staged"))
+    premerge_inspection(spark, root, out_dir, emit_samples=emit_samples)
+    return inspection_results(spark, root)

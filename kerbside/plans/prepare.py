@@ -26,6 +26,7 @@ from kerbside.operators.clean import (
 )
 from kerbside.operators.enrich import assert_many_to_one, enrich_with_parent, lookup_attribute
 from kerbside.session import scratch_path
+from kerbside.sources.csv import stage_release
 from kerbside.sources.tables import drop_order, read_table, table_path
 from kerbside.spec import (
     CASUALTY_KEYS,
@@ -366,6 +367,14 @@ def prepare_all(spark: SparkSession, root: str, out_dir: str | None = None,
                                  "table_name string, rows_written bigint")
 
 
+def prepare_csv_release(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the prepare job on a folder of CSV exports and return the written
+    ``casualties_enriched``."""
+    out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
+    prepare_all(spark, stage_release(spark, folder, scratch_path(spark, "staged")), out_dir)
+    return spark.read.parquet(table_path(out_dir, "casualties_enriched"))
+
+
 def log_reconciliation(spark: SparkSession, root: str, out_dir: str, written: dict[str, int]) -> None:
     """Log rows dropped by dedup and by the box, null parent keys and parity
     mismatches, taken from the written tables (cheaper than recomputing the

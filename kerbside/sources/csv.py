@@ -9,12 +9,17 @@ double, else string).  Rows with too few fields fail the read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN
+from kerbside.sources.tables import ORDER_COL, first_rows, table_path
+from kerbside.spec import TABLES, column_type
 
 # Text read as null in every column, as the release's exports write missing values.
 NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A")
@@ -28,37 +33,79 @@ def _text_reader(spark: SparkSession, multi_line: bool):
 
 def header_columns(spark: SparkSession, path: str | Sequence[str]) -> list[str]:
     """Column names from the header line, without reading the data."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path).columns
+
+
+def files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their header line. Only first lines are read, several
+    files at a time; files without a header line are left out."""
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: tuple(header_columns(spark, f)), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return groups
+
+
+def _read_groups(spark: SparkSession, groups: dict[tuple[str, ...], list[str]], names: Sequence[str],
+                 multi_line: bool) -> DataFrame:
+    """The columns ``names`` of all files, each found by its own file's
+    header, and the rows' file order: (file and start of the split, number
+    within it). A blank sorts before every character of an encoded path."""
+    place = F.struct(
+        F.concat_ws(" ", "_metadata.file_path", F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0"))
+        .alias("file"),
+        F.monotonically_increasing_id().alias("row"))
+    parts = []
+    for header, files in groups.items():
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
+        parts.append(_text_reader(spark, multi_line).schema(schema).csv(files).select(*names, place.alias(ORDER_COL)))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_csv_text(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None,
                   null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True,
-                  nrows: int | None = None) -> DataFrame:
+                  nrows: int | None = None, ordered: bool = False) -> DataFrame:
     """All columns as text, null tokens as null.
 
-    Columns are found by the names in the header, in whatever order
-    ``columns`` lists them.  All files of one call must have the same header;
-    a file with another one fails the read.
+    Each file's columns are found by the names in its own header, so files may
+    list them in different orders; a column missing from a file fails the
+    read.  Without ``columns`` the first file's are taken.
 
     ``path`` may be a file, a folder or a glob; all matching files are read.
     ``multi_line`` allows quoted line breaks; it reads each file in one task,
-    so exports should be split into many files for parallel reads.  With
-    ``nrows`` only the first ``nrows`` rows in file order are kept (files by
-    path, then split start, then position within the split); the cut is a
-    top-k bounded by ``nrows``.
+    so exports should be split into many files for parallel reads, or read
+    with ``multi_line=False`` when no field holds a line break.  With ``nrows``
+    only the first ``nrows`` rows in file order are kept (files by path, then
+    place in the file), and only as many files are read as hold them.
+    ``ordered`` adds the file-order column.
     """
-    header = header_columns(spark, path)
-    names = list(columns) if columns is not None else header
-    if missing := [n for n in names if n not in header]:
-        raise ValueError(f"columns missing from the header: {missing}")
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
-    raw = _text_reader(spark, multi_line).schema(schema).csv(path)
-    if nrows is not None:
-        order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                         F.monotonically_increasing_id())
-        raw = raw.withColumn("_csv_order", order).orderBy("_csv_order").limit(nrows).drop("_csv_order")
+    files = sorted(spark.read.text(path).inputFiles())
+    groups = files_by_header(spark, files)
+    if not groups:
+        raise ValueError(f"no header line in {path}")
+    names = list(columns) if columns is not None else list(next(iter(groups)))
+    for header, members in groups.items():
+        if missing := [n for n in names if n not in header]:
+            raise ValueError(f"columns missing from the header of {members[0]}: {missing}")
+    if nrows is None:
+        raw = _read_groups(spark, groups, names, multi_line)
+    else:
+        taken = 1
+        while True:
+            chosen = set(files[:taken])
+            some = {h: [f for f in members if f in chosen] for h, members in groups.items()}
+            some = {h: members for h, members in some.items() if members}
+            if some:
+                raw = _read_groups(spark, some, names, multi_line)
+                if taken >= len(files) or raw.count() >= nrows:
+                    break
+            taken *= 2
+        raw = first_rows(raw, nrows)
     tokens = list(null_tokens)
-    return raw.select(*[F.when(~F.col(n).isin(tokens), F.col(n)).alias(n) for n in names])
+    return raw.select(*[F.when(~F.col(n).isin(tokens), F.col(n)).alias(n) for n in names],
+                      *([ORDER_COL] if ordered else []))
 
 
 def apply_schema(text: DataFrame, schema: T.StructType) -> DataFrame:
@@ -109,3 +156,26 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = 0) -> None:
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("maxRecordsPerFile", max_records_per_file).csv(path))
+
+
+def stage_release(spark: SparkSession, folder: str, out_dir: str, patterns: dict[str, str] | None = None,
+                  multi_line: bool = True) -> str:
+    """Parse a release's CSV exports once into Parquet tables that the jobs read.
+
+    Files of a table are those under ``folder`` whose name begins with the
+    table's, or matches its glob in ``patterns``.  All tables' files and headers
+    are checked before anything is written.  Rows keep their file order in a
+    column of its own.  Returns ``out_dir``.
+    """
+    tables = {}
+    for name in TABLES:
+        path = f"{folder.rstrip('/')}/{(patterns or {}).get(name, name + '*')}"
+        try:
+            text = read_csv_text(spark, path, multi_line=multi_line, ordered=True)
+        except AnalysisException as error:
+            raise FileNotFoundError(f"no CSV file of {name} at {path}") from error
+        tables[name] = text.select(*[F.col(c) if c == ORDER_COL else F.col(c).cast(column_type(c)).alias(c)
+                                     for c in text.columns])
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(table_path(out_dir, name))
+    return out_dir

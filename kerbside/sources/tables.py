@@ -8,9 +8,7 @@ shuffles and does not depend on partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER_COL = "_file_order"
@@ -35,18 +33,15 @@ def with_file_order(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
     """Read one raw table; with ``ordered`` also its file-order column.
 
-    A missing table fails here, while the plan is built, before any job runs.
+    Tables staged from other formats carry that column already.  A missing
+    table fails here, while the plan is built, before any job runs.
     """
     df = spark.read.parquet(table_path(root, name))
+    if ORDER_COL in df.columns:
+        return df if ordered else df.drop(ORDER_COL)
     return with_file_order(df) if ordered else df
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str],
-                ordered: bool = False) -> dict[str, DataFrame]:
-    """Read several raw tables; all must exist."""
-    return {name: read_table(spark, root, name, ordered) for name in names}
-
-
 def data_columns(df: DataFrame) -> list[str]:
     """Columns of ``df`` without the hidden ordering column."""
     return [c for c in df.columns if c != ORDER_COL]
@@ -61,6 +56,14 @@ def order_col() -> Column:
     return F.col(ORDER_COL)
 
 
+def _file_offsets(df: DataFrame) -> DataFrame:
+    """Per file: the rows of all files before it, and its lowest row number."""
+    per_file = df.groupBy(F.col(f"{ORDER_COL}.file").alias("_of_file")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(f"{ORDER_COL}.row").alias("_first"))
+    before = F.sum("_rows").over(Window.orderBy("_of_file").rowsBetween(Window.unboundedPreceding, -1))
+    return per_file.select("_of_file", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+
+
 def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
     """Add the 1-based position of each row in file order.
 
@@ -68,24 +71,22 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
     offsets are summed in path order, and each row's number is its file's
     offset plus its index in the file.  No row moves: the per-file offsets,
     bounded by the number of input files, are broadcast to the scan tasks.
-    ``df`` must carry the file-order column and be unfiltered.
+    ``df`` must carry the file-order column and hold whole files.
     """
-    per_file = df.groupBy(F.col(f"{ORDER_COL}.file").alias("_of_file")).agg(
-        F.count(F.lit(1)).alias("_file_rows"))
-    from pyspark.sql import Window
-
-    offsets = per_file.select(
-        "_of_file",
-        (F.sum("_file_rows").over(Window.orderBy("_of_file")
-                                  .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = offsets.select("_of_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     from kerbside.operators.lookup import broadcast_if_small
 
-    joined = df.join(broadcast_if_small(offsets), F.col(f"{ORDER_COL}.file") == F.col("_of_file"))
-    return joined.withColumn(name, (F.col("_offset") + F.col(f"{ORDER_COL}.row") + 1).cast("long")) \
-        .drop("_of_file", "_offset")
-
-
-def first_rows(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in file order (all rows if fewer), as a filter."""
-    return with_row_number(df, "_position").where(F.col("_position") <= n).drop("_position")
+    joined = df.join(broadcast_if_small(_file_offsets(df)), F.col(f"{ORDER_COL}.file") == F.col("_of_file"))
+    return joined.withColumn(name, (F.col("_offset") + F.col(f"{ORDER_COL}.row") - F.col("_first") + 1).cast("long")) \
+        .drop("_of_file", "_first", "_offset")
+
+
+def first_rows(df: DataFrame, n: int, position: str | None = None) -> DataFrame:
+    """The first ``n`` rows in file order (all rows if fewer), with their
+    1-based ``position`` if named.  Only the files that hold them are read
+    for their columns: the path filter reaches the scan's file listing."""
+    last = _file_offsets(df).where(F.col("_offset") < n).agg(F.max("_of_file")).first()[0]
+    if last is None:
+        last = ""
+    name = position or "_position"
+    rows = with_row_number(df.where(F.col(f"{ORDER_COL}.file") <= last), name).where(F.col(name) <= n)
+    return rows if position else rows.drop(name)

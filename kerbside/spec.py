@@ -105,7 +105,26 @@ TABLE_LABELS: dict[str, str] = {
     "vehicles": "Vehicles",
     "casualties": "Casualties",
 }
-CHILD_KEYS: dict[str, tuple[str, ...]] = {"vehicles": VEHICLE_KEYS, "casualties": CASUALTY_KEYS}
+
+# Columns of the raw tables that hold text or positions; all others hold whole numbers.
+TEXT_COLUMNS: tuple[str, ...] = (
+    "collision_index",
+    "collision_ref_no",
+    "date",
+    "time",
+    "local_authority_ons_district",
+    "lsoa_of_accident_location",
+    "generic_make_model",
+    "lsoa_of_driver",
+    "lsoa_of_casualty",
+)
+POSITION_COLUMNS: tuple[str, ...] = ("longitude", "latitude")
+
+
+def column_type(name: str) -> str:
+    """Declared type of a raw table's column."""
+    return "string" if name in TEXT_COLUMNS else "double" if name in POSITION_COLUMNS else "bigint"
+
 
 # Default sizes of the inspection report.
 TOP_K = 12

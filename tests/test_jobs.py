@@ -205,8 +205,11 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     schema = spark.createDataFrame([], "a string, b bigint").schema
     assert [tuple(r) for r in read_csv(spark, str(tmp_path / "one.csv"), schema=schema).collect()] == [("x", 2)]
     (tmp_path / "two.csv").write_text("a,b\ny,3\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path / "*.csv"), schema=schema).collect()
+    both = read_csv(spark, str(tmp_path / "*.csv"), schema=schema)
+    assert sorted(tuple(r) for r in both.collect()) == [("x", 2), ("y", 3)]
+    (tmp_path / "zero.csv").write_text("a,c\nz,4\n")
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path / "*.csv"), schema=schema)
 
 
 def test_streaming_keeps_keys_that_a_later_file_of_the_batch_repeats(spark, tmp_path):
