@@ -28,9 +28,11 @@ def connected_areas(cells: DataFrame) -> DataFrame:
     (cell_row, cell_col) of their area.
 
     Minimum-label propagation: every round each cell takes the smallest label
-    among itself and its eight neighbours, until no label changes.  Each
-    round is a join of at most nine messages per cell; the labels are
-    checkpointed every round so the lineage stays one round deep.
+    among itself and its eight neighbours, then the label that this label's
+    own cell has, until no label changes.  The second step makes labels jump,
+    so a long chain of cells needs few rounds.  Each round joins at most nine
+    messages per cell; the labels are checkpointed every round so the lineage
+    stays one round deep.
     """
     keys = cells.select("cell_row", "cell_col").distinct()
     labels = keys.select("cell_row", "cell_col",
@@ -43,7 +45,10 @@ def connected_areas(cells: DataFrame) -> DataFrame:
             (F.col("cell_row") + o["dr"]).alias("to_row"), (F.col("cell_col") + o["dc"]).alias("to_col")))),
             "label")
         reached = msgs.join(keys, (msgs["to_row"] == keys["cell_row"]) & (msgs["to_col"] == keys["cell_col"]))
-        new = reached.groupBy("cell_row", "cell_col").agg(F.min("label").alias("label")).checkpoint()
+        near = reached.groupBy("cell_row", "cell_col").agg(F.min("label").alias("label")).checkpoint()
+        further = near.select(F.col("cell_row").alias("r"), F.col("cell_col").alias("c"), F.col("label").alias("further"))
+        new = (near.join(further, (F.col("label.r") == F.col("r")) & (F.col("label.c") == F.col("c")))
+               .select("cell_row", "cell_col", F.col("further").alias("label")).checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), ["cell_row", "cell_col"])
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -72,14 +72,29 @@ def _size_expr(f: T.StructField):
     return (F.count(c) * F.lit(width)).cast("long")
 
 
-def column_stats(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
+def approx_distinct(df: DataFrame, table_name: str) -> DataFrame:
+    """Estimated distinct non-null values per column (standard error below 1%).
+
+    One aggregation reads the table once and keeps one sketch per column, so
+    only the sketches are shuffled.
+    """
+    fields = _fields(df)
+    # Sketches skip empty strings, so every text gets a leading character.
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(
+        F.concat(F.lit("="), display_text(F.col(f.name), f.dataType)), F.lit(14))) for f in fields]
+    wide = df.agg(*[F.coalesce(e, F.lit(0)).cast("long").alias(f"d{i}") for i, e in enumerate(estimates)])
+    stacked = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").alias("approx_distinct"))
+                        for i, f in enumerate(fields)])
+    return wide.select(F.lit(table_name).alias("table_name"), F.inline(stacked))
+
+
+def column_stats(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: dtype, non_null, null_pct (unrounded and 2 dp), nunique and
-    size_bytes.  ``exact=False`` uses HyperLogLog++ for nunique.
+    size_bytes.
 
     Counts and sizes come from one narrow aggregation over the table.
-    Distinct values are counted on the unpivoted (column, value) pairs:
-    exactly by a two-level group-by whose first level combines repeats on
-    the map side, or approximately with one sketch per column.
+    Distinct values are counted on the unpivoted (column, value) pairs by a
+    two-level group-by whose first level combines repeats on the map side.
     """
     fields = _fields(df)
     aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
@@ -92,12 +107,8 @@ def column_stats(df: DataFrame, table_name: str, exact: bool = True) -> DataFram
         for i, f in enumerate(fields)])
     counts = wide.select(F.col("_rows").alias("rows"), F.inline(stacked))
     cells = text_columns(df.select(*[f.name for f in fields])).where(F.col("value").isNotNull())
-    if exact:
-        distinct = (cells.select("column_name", "value").distinct()
-                    .groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("nunique")))
-    else:
-        distinct = cells.groupBy("column_name").agg(
-            F.approx_count_distinct("value", 0.01).cast("long").alias("nunique"))
+    distinct = (cells.select("column_name", "value").distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("nunique")))
     rows = F.col("rows")
     nulls = rows - F.col("non_null")
     return counts.join(distinct, "column_name", "left").select(

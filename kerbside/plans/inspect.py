@@ -67,8 +67,8 @@ def sentinel_null_delta(spark: SparkSession, root: str) -> DataFrame:
                    for t, df in raw_tables(spark, root).items()])
 
 
-def _stats(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
-    return _union([profile.column_stats(df, TABLE_LABELS[t], exact)
+def _stats(spark: SparkSession, root: str) -> DataFrame:
+    return _union([profile.column_stats(df, TABLE_LABELS[t])
                    for t, df in nulled_tables(spark, root).items()])
 
 
@@ -79,10 +79,8 @@ def column_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_distinct(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ distinct counts per column (about 1% standard error)."""
-    return _union([profile.column_stats(df, TABLE_LABELS[t], exact=False)
-                   .select("table_name", "column_name", F.col("nunique").alias("approx_distinct"))
-                   for t, df in nulled_tables(spark, root).items()])
+    """Estimated distinct counts per column (standard error below 1%)."""
+    return _union([profile.approx_distinct(df, TABLE_LABELS[t]) for t, df in nulled_tables(spark, root).items()])
 
 
 def _sizes(stats: DataFrame) -> DataFrame:
