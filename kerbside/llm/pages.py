@@ -18,19 +18,40 @@ from kerbside.llm.batches import pieces
 
 # Elements whose content is never text of the page.
 _HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "button"}
-_CHROME = {"nav", "aside", "footer", "form", "menu", "dialog"}
+_CHROME = {"nav", "aside", "footer", "menu", "dialog"}
 _MAIN = {"article", "main"}
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# A class, id or role names furniture if all its parts are known and one of them is furniture: site-footer
+# and comment-list do, no-sidebar and elementor-widget-container don't.
 _CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
-    r"notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"ads?|advert\w*|breadcrumbs?|comments?|cookies?|disqus|footer|nav(?!y)\w*|newsletter|promo\w*|related|replies|share|sharing|social|"
+    r"sponsor\w*|subscribe")
+_LAYOUT_NAMES = re.compile(r"banner|header|masthead|menu|modal|notices?|popup|sidebar|toolbar|widget")
+_PLACE_NAMES = re.compile(
+    r"(?!no|is|on)[a-z]{1,2}|\d*|area|articles?|bar|block|body|bottom|box|buttons?|consent|container|content|entry|first|form|global|icons?|inner|"
+    r"items?|left|links?|list|main|media|meta|mobile|page|posts?|primary|respond|right|secondary|section|signup|site|slot|sticky|thread|top|"
+    r"unit|widgets|wrap|wrapper")
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-]|-?body)", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+class Element(NamedTuple):
+    """A block-level element: its parent's number, whether it or one around it is furniture, whether it
+    looks like furniture but may be a wrapper of the whole page, whether it or one around it
+    is for the main text, how surely it holds the page's main text itself (2, 1 or 0), and
+    whether it is a form."""
+
+    parent: int
+    chrome: bool
+    layout: bool
+    main: bool
+    rank: int
+    form: bool
+
+
 class Block(NamedTuple):
     """Text between two block-level tags: its words, those of them in links, and whether it
     stands in an element for page furniture or for the main text."""
@@ -42,19 +63,62 @@ class Block(NamedTuple):
     main: bool
 
 
+@lru_cache(maxsize=10_000)
+def _named_furniture(names: str) -> tuple[bool, bool]:
+    """Whether one of the class names stands for furniture, and whether one stands for
+    furniture that can also be the layout around a page's main text."""
+    chrome = layout = False
+    for name in names.lower().split():
+        parts = re.split(r"[_-]+", name)
+        if name in {"entry-header", "post-header", "article-header"}:
+            continue
+        sure, maybe = ([bool(known.fullmatch(p)) for p in parts] for known in (_CHROME_NAMES, _LAYOUT_NAMES))
+        if all(a or b or _PLACE_NAMES.fullmatch(p) for a, b, p in zip(sure, maybe, parts, strict=True)):
+            chrome |= any(sure)
+            layout |= any(maybe)
+    return chrome, layout
+
+
+def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
+    """The elements around the page's main element, which is the article or main element with the most `words`
+    outside links; without one, the element named so; without that, a form with most of the page's words."""
+
+    def around(i: int) -> Iterator[int]:
+        while i:
+            yield i
+            i = elements[i].parent
+
+    words = words.copy()
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+    for rank in (2, 1):
+        inside = [i for i, e in enumerate(elements) if e.rank == rank and not e.chrome]
+        if inside:
+            break
+    else:
+        inside = [i for i, e in enumerate(elements) if e.form and not e.chrome and 2 * words[i] > words[0]]
+    if not inside:
+        return set()
+    at = max(inside, key=words.__getitem__)
+    # A main element can hold the article in a wrapper of its own.
+    for i in inside:
+        if i > at and 2 * words[i] > words[at] and at in around(i):
+            at = i
+    return set(around(at))
+
+
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Unclosed and stray tags are tolerated."""
-    blocks: list[Block] = []
+    blocks: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
+    elements, stack = [Element(0, False, False, False, 0, False)], [("", 0)]
     link, end = False, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            chrome, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            blocks.append(Block(text, len(text.split()), len(html.unescape("".join(linked)).split()), chrome, main))
+            blocks.append((text, len(text.split()), len(html.unescape("".join(linked)).split()), stack[-1][1]))
         parts.clear()
         linked.clear()
 
@@ -76,18 +140,30 @@ def text_blocks(page: str) -> list[Block]:
             close()
             link = False
             if tag[1]:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
                 if at is not None:
                     del stack[at:]
             elif name not in _VOID and name not in {"p", "li"}:
-                chrome, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
+                around = elements[stack[-1][1]]
                 named = " ".join(filter(None, (v for m in _NAMED.findall(tag[3]) for v in m)))
-                own = name in _MAIN or bool(_MAIN_NAMES.search(named))
-                furniture = name in _CHROME or (name == "header" and not main) or (name not in {"body", "html", *_MAIN} and bool(_CHROME_NAMES.search(named)))
-                stack.append((name, chrome or furniture, main or own))
+                chrome, layout = _named_furniture(named) if name not in {"body", "html", *_MAIN} else (False, False)
+                chrome |= name in _CHROME
+                layout |= name == "form" or (name == "header" and not around.main)
+                own = bool(_MAIN_NAMES.search(named))
+                rank = 0 if layout else 2 if name in _MAIN else int(own)
+                elements.append(Element(stack[-1][1], around.chrome or chrome, layout, around.main or own or name in _MAIN, rank, name == "form"))
+                stack.append((name, len(elements) - 1))
     parts.append(page[end:])
     close()
-    return blocks
+    furniture = [e.chrome for e in elements]
+    if any(e.layout for e in elements):
+        own_words = [0] * len(elements)
+        for _, words, links, at in blocks:
+            own_words[at] += max(words - links, 0)
+        wrappers = _wrappers(elements, own_words)
+        for i, e in enumerate(elements):
+            furniture[i] |= furniture[e.parent] or (e.layout and i not in wrappers)
+    return [Block(text, words, links, furniture[at], elements[at].main) for text, words, links, at in blocks]
 
 
 # Labelled blocks: words and per cent of them in links, for the block before, the block itself

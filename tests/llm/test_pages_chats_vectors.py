@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from kerbside.llm.chats import BLOCK, FAR, NEXT, ROLES, START, format_chats, render
-from kerbside.llm.pages import extract_main_text
+from kerbside.llm.pages import extract_main_text, main_text
 from kerbside.llm.vectors import near_duplicate_vectors
 
 
@@ -23,6 +23,21 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_wrappers_around_the_article_are_no_furniture():
+    text = "A long first sentence of the article stands here.\n\nAnd a second one that says some more about it."
+    body = "".join(f"<p>{p}</p>" for p in text.split("\n\n"))
+    comments = '<div id="comments" class="comments-area"><ol class="comment-list"><li><p>A reader has a long remark about all of this.</p></ol></div>'
+    aside = '<div class="sidebar"><article><p>Another story in a few words.</p></article></div>'
+    menu = '<div class="site-header"><p>The slogan of this site is here.</p></div><ul class="main-nav"><li><a href=/>Home</a></ul>'
+    for page in (f'<form id="aspnetForm">{menu}<article>{body}{comments}</article>{aside}</form>',
+                 f'<form id="aspnetForm">{menu}<table><tr><td>{body}</table></form>',
+                 f'{menu}<div class="no-sidebar"><div>{body}</div>{comments}</div>',
+                 f'{menu}<div class="page sidebar"><main>{body}</main>{comments}</div>',
+                 f'{menu}<main><div class="widget"><article>{body}</article></div>{comments}</main>{aside}',
+                 f'{menu}<article><div class="elementor-widget-container">{body}</div>{comments}</article>{aside}'):
+        assert main_text(f"<html><body>{page}</body></html>") == text, page
+
+
 def turns_of(text: str) -> list[str]:
     return [part.split("\n", 1)[0] for part in text.split("<|im_start|>")[1:]]
 
