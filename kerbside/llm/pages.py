@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from kerbside.llm.batches import pieces
 
 # Elements whose content is never text of the page.
-_HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "button"}
+_RAW = {"script", "style"}
+_HIDDEN = {"title", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button"}
 _CHROME = {"nav", "aside", "footer", "menu", "dialog"}
 _MAIN = {"article", "main"}
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -35,6 +36,11 @@ _PLACE_NAMES = re.compile(
     r"unit|widgets|wrap|wrapper")
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-]|-?body)", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+_HIDDEN_TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)({'|'.join(sorted(_HIDDEN))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+_BLOCK_TAG = re.compile(
+    r"</?(?:address|article|aside|blockquote|body|center|dd|details|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|li|main|menu|nav|"
+    r"ol|p|pre|section|table|tbody|td|tfoot|th|thead|tr|ul)(?=[\s/>])", re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -107,13 +113,29 @@ def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
     return set(around(at))
 
 
+def _hidden_ends(page: str) -> dict[int, int]:
+    """Where each hidden element that has a closing tag ends, by its start."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for tag in _HIDDEN_TAG.finditer(page):
+        if tag[3]:
+            starts = opened.setdefault(tag[3].lower(), [])
+            if not tag[2]:
+                if not (tag[3].lower() == "svg" and tag[4].endswith("/")):
+                    starts.append(tag.start())
+            elif starts:
+                ends[starts.pop()] = tag.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order. Unclosed and stray tags are tolerated."""
+    """The blocks of a page in order. Unclosed and stray tags are tolerated: a
+    hidden element without its closing tag ends at the next block-level tag."""
     blocks: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked: list[str] = []
     elements, stack = [Element(0, False, False, False, 0, False)], [("", 0)]
-    link, end = False, 0
+    link, end, hidden_ends = False, 0, None
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -129,9 +151,15 @@ def text_blocks(page: str) -> list[Block]:
             linked.append(text + " ")
         end = tag.end()
         name = (tag[2] or "").lower()
-        if name in _HIDDEN and not tag[1]:
-            closing = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, end)
+        if name in _RAW and not tag[1]:
+            closing = re.compile(rf"</{name}\s*>", re.I).search(page, end)
             end = closing.end() if closing else len(page)
+        elif name in _HIDDEN:
+            if not tag[1] and not (name == "svg" and tag[3].endswith("/")):
+                if hidden_ends is None:
+                    hidden_ends = _hidden_ends(page)
+                following = None if tag.start() in hidden_ends else _BLOCK_TAG.search(page, end)
+                end = hidden_ends.get(tag.start(), following.start() if following else len(page))
         elif name == "a":
             link = not tag[1]
         elif name == "br":
@@ -146,7 +174,7 @@ def text_blocks(page: str) -> list[Block]:
             elif name not in _VOID and name not in {"p", "li"}:
                 around = elements[stack[-1][1]]
                 named = " ".join(filter(None, (v for m in _NAMED.findall(tag[3]) for v in m)))
-                chrome, layout = _named_furniture(named) if name not in {"body", "html", *_MAIN} else (False, False)
+                chrome, layout = _named_furniture(named) if name not in {"body", "head", "html", *_MAIN} else (False, False)
                 chrome |= name in _CHROME
                 layout |= name == "form" or (name == "header" and not around.main)
                 own = bool(_MAIN_NAMES.search(named))

@@ -38,6 +38,19 @@ def test_wrappers_around_the_article_are_no_furniture():
         assert main_text(f"<html><body>{page}</body></html>") == text, page
 
 
+def test_unclosed_hidden_elements_end_at_the_next_block():
+    text = "A long first sentence of the article stands here.\n\nAnd a second one that says some more about it."
+    first, second = (f"<p>{p}</p>" for p in text.split("\n\n"))
+    for page in (f"<head><title>T</title><script>'<p>'</script><meta charset=utf-8><body><article>{first}{second}</article>",
+                 f"<head><title>T</title><article>{first}{second}</article>",
+                 f"<article>{first}<button>Buy{second}<button>Sell</button></article>",
+                 f"<article>{first}<select><option>a<option>b{second}</article>",
+                 f"<article>{first}<svg class=x/>{second}<svg><text>drawn</text></svg></article>",
+                 f"<article>{first}<noscript><p>Switch scripts on.</p><svg><svg></svg></svg></noscript>{second}</article>",
+                 f"<article>{first}{second}</article><script>var a = '<p>This is no text of the page at all.</p>'"):
+        assert main_text(f"<!DOCTYPE html><html>{page}") == text, page
+
+
 def turns_of(text: str) -> list[str]:
     return [part.split("\n", 1)[0] for part in text.split("<|im_start|>")[1:]]
 
