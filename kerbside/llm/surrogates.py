@@ -35,14 +35,15 @@ _NAMES = re.compile(
     rf"\b(?:(?:{_TITLE})\b\.? )?(?P<given>{'|'.join(sorted(_GIVEN, key=len, reverse=True))}) (?P<family>[^\W\d_a-zа-яα-ω][^\W\d_]{{1,30}})\b"
     rf"|\b(?:{_TITLE})\b\.? (?P<surname>[^\W\d_a-zа-яα-ω][^\W\d_]{{1,30}})\b")
 # The slow patterns run only over texts that hold what each needs.
-_NAME_WORDS = {*_GIVEN, *TITLES, *(f"{t}." for t in TITLES)}
+_NAME_WORDS = {*_GIVEN, *TITLES}
+_LETTERS = re.compile(r"[^\W\d_]+")
 _SECRET_PARTS = ("AKIA", "ASIA", "gho_", "ghp_", "ghs_", "ghu_", "sk-", "=", ":")
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the personal data in `text`, in order and without overlap."""
     patterns = []
-    if not _NAME_WORDS.isdisjoint(text.replace("(", " ").replace('"', " ").split()):
+    if not _NAME_WORDS.isdisjoint(_LETTERS.findall(text)):
         patterns.append(_NAMES)
     if any(part in text for part in _SECRET_PARTS):
         patterns.append(_SECRETS)

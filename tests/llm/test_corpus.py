@@ -117,6 +117,16 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert (got[2].text, got[3].text) == (None, "clean")
 
 
+def found(text: str) -> list[tuple[str, str]]:
+    return [(kind, text[a:b]) for a, b, kind in find_entities(text)]
+
+
+def test_names_are_found_next_to_any_punctuation():
+    for text in ("'Alice Smith'", "“Alice Smith”", "<b>Alice Smith</b>", "[Alice Smith]", "Contact:Alice Smith", "–Alice Smith,"):
+        assert found(text) == [("given", "Alice"), ("family", "Smith")], text
+    assert found("(by:Mr. Smith)") == [("family", "Smith")]
+
+
 def test_surrogates_that_clash_try_again(spark):
     entities = spark.createDataFrame([("id", f"{i:02d}") for i in range(60)], "kind string, value string")
     made = assign_surrogates(entities, b"key").collect()
