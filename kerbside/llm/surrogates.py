@@ -27,8 +27,8 @@ _NUMBERS = re.compile(
     r"|(?P<id>\d{3}-\d{2}-\d{4})(?!\w)"
     r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w))")
 _SECRETS = re.compile(
-    r"(?<!\w)(?P<key>(?:AKIA|ASIA)[A-Z\d]{16}|gh[opsu]_[A-Za-z\d]{36}|sk-[\w-]{20,100})(?!\w)"
-    r"|(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<secret>[^\s\"'<>]{6,200})")
+    r"(?<!\w)(?P<key>(?:AKIA|ASIA)[A-Z\d]{16}|gh[opsu]_[A-Za-z\d]{36}|sk-[\w-]{20,})(?!\w)"
+    r"|(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<secret>[^\s\"'<>]{6,})")
 _TITLE = "|".join(TITLES)
 _GIVEN = {name: kind for kind, names in GIVEN.items() for name in names}
 _NAMES = re.compile(
@@ -91,7 +91,7 @@ def _luhn(digits: list[int]) -> int:
 
 def _like(text: str, stream: Iterator[int]) -> str:
     """Random characters of the same classes; other characters stay. Lower-case hex stays hex."""
-    letters = "abcdef" if re.fullmatch(r"[\da-f]*\d[\da-f]*", text) else "abcdefghijklmnopqrstuvwxyz"
+    letters = "abcdef" if re.fullmatch(r"[a-f]*\d[\da-f]*", text) else "abcdefghijklmnopqrstuvwxyz"
     pick = lambda kind: kind[next(stream) % len(kind)]
     return "".join(pick("0123456789") if c.isdigit() else pick(letters) if c.islower() else
                    pick(letters).upper() if c.isupper() else c for c in text)

@@ -15,7 +15,7 @@ from kerbside.llm.language import identify_languages, learn_profiles
 from kerbside.llm.near_duplicates import near_duplicates
 from kerbside.llm.quality import largest, resample
 from kerbside.llm.sentencepieces import decode, encode
-from kerbside.llm.surrogates import assign_surrogates, find_entities, replace_personal_data
+from kerbside.llm.surrogates import assign_surrogates, find_entities, replace_personal_data, surrogate
 from kerbside.llm.wordpieces import PieceCounter, count_tokens
 
 DOCS = "doc_id bigint, text string, set_id string, hits string"  # names that operators use inside
@@ -127,6 +127,14 @@ def test_names_are_found_next_to_any_punctuation():
     assert found("(by:Mr. Smith)") == [("family", "Smith")]
 
 
+def test_long_secrets_are_replaced_whole():
+    # The token and the key are made up for the test.
+    token, key = "aB3.-_" * 100, "sk-" + "a1-B" * 40
+    assert found(f"token={token} and") == [("secret", token)]
+    assert found(f"use {key}, please") == [("key", key)]
+    assert len(surrogate("secret", token, b"key")) == 600
+
+
 def test_surrogates_that_clash_try_again(spark):
     entities = spark.createDataFrame([("id", f"{i:02d}") for i in range(60)], "kind string, value string")
     made = assign_surrogates(entities, b"key").collect()
