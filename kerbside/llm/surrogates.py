@@ -37,11 +37,23 @@ _NAMES = re.compile(
 # The slow patterns run only over texts that hold what each needs.
 _NAME_WORDS = {*_GIVEN, *TITLES}
 _LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"\w+")
 _SECRET_PARTS = ("AKIA", "ASIA", "gho_", "ghp_", "ghs_", "ghu_", "sk-", "=", ":")
 
 
+def _apart(found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """`found` in order, without those that overlap an earlier or longer one."""
+    kept, end = [], 0
+    for entity in sorted(found, key=lambda f: (f[0], -f[1])):
+        if entity[0] >= end:
+            kept.append(entity)
+            end = entity[1]
+    return kept
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the personal data in `text`, in order and without overlap."""
+    """(start, end, kind) of the personal data in `text`, in order and without overlap.
+    A name that was found once is found wherever its given name or surname stands alone."""
     patterns = []
     if not _NAME_WORDS.isdisjoint(_LETTERS.findall(text)):
         patterns.append(_NAMES)
@@ -56,12 +68,14 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         for match in pattern.finditer(text):
             found += [(*match.span(kind), "family" if kind == "surname" else kind)
                       for kind, value in match.groupdict().items() if value]
-    found.sort(key=lambda f: (f[0], -f[1]))
-    kept, end = [], 0
-    for entity in found:
-        if entity[0] >= end:
-            kept.append(entity)
-            end = entity[1]
+    kept = _apart(found)
+    names: dict[str, str] = {}
+    for start, end, kind in kept:
+        if kind in {"given", "family"}:
+            names.setdefault(text[start:end], kind)
+    if names:
+        repeats = [(*word.span(), names[word[0]]) for word in _WORDS.finditer(text) if word[0] in names]
+        kept = _apart(kept + repeats)
     return kept
 
 
@@ -181,7 +195,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     One entity gets one surrogate wherever it stands, and two entities never share one:
     e-mail and IP addresses, phone, card, bank and identity numbers, access keys,
-    passwords, and names after a title or with a known given name. Surrogates follow from
+    passwords, and names after a title or with a known given name, also where the text
+    repeats a part of them. Surrogates follow from
     `key` and the entity; only the rare entities whose surrogate clashed with another
     are joined back to their documents.
 

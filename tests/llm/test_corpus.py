@@ -135,6 +135,14 @@ def test_long_secrets_are_replaced_whole():
     assert len(surrogate("secret", token, b"key")) == 600
 
 
+def test_later_mentions_get_the_same_surrogates(spark):
+    text = "Smith? Alice Smith arrived. Smith said so to Smithson, and Alice's friend left with Alice."
+    row = replace_personal_data(documents(spark, [(0, text)]), b"key").first()
+    given, family = re.search(r"\? (\w+) (\w+) arrived", row.text).groups()
+    assert row.text == re.sub(r"\bAlice\b", given, re.sub(r"\bSmith\b", family, text))
+    assert row.n_replaced == 6 and given != "Alice" and family != "Smith"
+
+
 def test_surrogates_that_clash_try_again(spark):
     entities = spark.createDataFrame([("id", f"{i:02d}") for i in range(60)], "kind string, value string")
     made = assign_surrogates(entities, b"key").collect()
