@@ -20,12 +20,22 @@ from kerbside.llm.names import GIVEN, SYLLABLES, TITLES
 from kerbside.llm.storage import broadcast_within, written
 
 _EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w+-][\w.+-]{0,63}@[^\W_](?:[\w-]{0,62}\.){1,8}[^\W\d_]{2,24})")
+# National phone numbers: 06 12 34 56 78, 020 7946 0958, (030) 1234567 or 8 (495) 123-45-67, but not as part of
+# a longer row of numbers, nor counting up from 01.
+_NATIONAL = "|".join([
+    *(rf"(?!01.02.03|02.03.04|03.04.05|04.05.06|05.06.07)0[1-9](?:{between}\d\d){{4}}" for between in (" ", r"\.", "-")),
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{3,4}[ -]\d{3,4}|\d{6,8}|\d\d(?:[ -]\d\d){2,3})",
+    r"8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}-\d\d-\d\d"])
+_IPV6 = re.compile(
+    r"(?<![\w.])(?<!\d:)(?P<ip>(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+    r"|(?=[a-fA-F:]*\d)(?:[23][\da-fA-F]{3}|[fF][c-fC-F][\da-fA-F]{2})(?::[\da-fA-F]{1,4}){0,6}::[\da-fA-F]{1,4}(?::[\da-fA-F]{1,4}){0,5})(?![\w:])")
 _NUMBERS = re.compile(
     r"(?<![\w.])(?=[\d+(A-Z])(?:(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)"
     r"|(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?)\b"
     r"|(?P<card>\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}(?: \d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\w)"
     r"|(?P<id>\d{3}-\d{2}-\d{4})(?!\w)"
-    r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w))")
+    r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    rf"|(?<!\d[ .-])(?:{_NATIONAL})(?![ .-]\d))(?!\w))")
 _SECRETS = re.compile(
     r"(?<!\w)(?P<key>(?:AKIA|ASIA)[A-Z\d]{16}|gh[opsu]_[A-Za-z\d]{36}|sk-[\w-]{20,})(?!\w)"
     r"|(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<secret>[^\s\"'<>]{6,})")
@@ -61,6 +71,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         patterns.append(_SECRETS)
     if any(digit in text for digit in "0123456789"):
         patterns.append(_NUMBERS)
+        if "::" in text or text.count(":") > 6:
+            patterns.append(_IPV6)
     if "@" in text:
         patterns.append(_EMAIL)
     found = []
@@ -115,7 +127,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of `value`: the same for the same key, kind, value and attempt.
 
     Given names keep gender and script, surnames script and capitals; numbers keep their length and
-    separators, cards a valid or invalid check digit, phones the country code, addresses
+    separators, cards a valid or invalid check digit, phones the country code or leading 0, addresses
     a valid form. From the eighth attempt on, free text grows, so that short formats
     can't run out of surrogates.
     """
@@ -130,12 +142,14 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         local, domain = value.split("@")
         return f"{_like(local + 'x' * more, stream)}@{_like(domain.split('.')[0], stream)}.example.com"
+    if kind == "ip" and ":" in value:
+        return ":".join(["2001", "db8", *(f"{next(stream):x}" for _ in range(6))])
     if kind == "ip":
         return ".".join(str(1 + next(stream) % n) for n in (223, 254, 254, 254))
     if kind == "key":
         return value[:4] + _like(value[4:] + "x" * more, stream)
-    if kind == "phone" and value[0] == "+":
-        code = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
+    if kind == "phone":
+        code = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0\d|8(?=[ (-])|", value)[0]
         return code + _like(value[len(code):] + "0" * more, stream)
     if kind == "card":
         made = value[0] + _like(value[1:], stream)

@@ -143,6 +143,20 @@ def test_later_mentions_get_the_same_surrogates(spark):
     assert row.n_replaced == 6 and given != "Alice" and family != "Smith"
 
 
+def test_national_phone_numbers_and_long_addresses():
+    # Numbers and addresses here are made up for the test.
+    for number in ("06 12 34 56 78", "06.12.34.56.78", "020 7946 0958", "(020) 7946 0958", "01632 960 001", "07700 900123", "030 1234567",
+                   "089/1234567", "0221 12 34 56", "8 (495) 123-45-67", "+33 6 12 34 56 78", "212-555-0147"):
+        assert found(f"Call {number}, or write.") == [("phone", number)], number
+        assert found(surrogate("phone", number, b"key"))[0][0] == "phone"
+    for address in ("2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1"):
+        assert found(f"From [{address}]:80.") == [("ip", address)], address
+        assert found(surrogate("ip", address, b"key"))[0][0] == "ip"
+    for text in ("04 08 15 16 23 42", "01 02 03 04 05", "1 2 3 4 5 6 7 8", "010 020 030 040 050", "12 020 7946 0958 11", "01.02.2023 12:30", "05-06-2023",
+                 "12:30:45", "00:1a:2b:3c:4d:5e", "std::vector", "feed::add", "1:2:3:4:5:6:7:8:9", "0.12 0.34 0.56 0.78"):
+        assert not found(f"See {text}, please."), text
+
+
 def test_surrogates_that_clash_try_again(spark):
     entities = spark.createDataFrame([("id", f"{i:02d}") for i in range(60)], "kind string, value string")
     made = assign_surrogates(entities, b"key").collect()
