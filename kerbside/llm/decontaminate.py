@@ -41,15 +41,14 @@ def build_index(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def rarest_terms(items: DataFrame, vocabulary: DataFrame, postings: DataFrame, window: int) -> DataFrame:
     """(item, place, term): for each window of each item the two words with the shortest
-    posting lists. Windows with a word that no document has are left out."""
+    posting lists, of the words that any document has."""
     lengths = postings.groupBy("term").agg(F.count("*").alias("n"))
     known = vocabulary.join(lengths, "term", "left").fillna(0, ["n"])
     places = items.select("item", F.posexplode("words").alias("place", "word")).join(known, "word")
     rows = places.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("place", "n", "term"))).alias("terms"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
     windows = rows.select("item", F.explode(F.transform(starts, lambda s: F.slice("terms", s, window))).alias("w"))
-    windows = windows.where(~F.exists("w", lambda t: t.n == 0))
-    by_length = F.array_sort(F.transform("w", lambda t: F.struct(t.n.alias("n"), t.place.alias("place"), t.term.alias("term"))))
+    by_length = F.array_sort(F.transform(F.filter("w", lambda t: t.n > 0), lambda t: F.struct(t.n.alias("n"), t.place.alias("place"), t.term.alias("term"))))
     return windows.select("item", F.explode(F.slice(by_length, 1, 2)).alias("t")).select("item", "t.place", "t.term").distinct()
 
 
@@ -60,10 +59,10 @@ def _aligned(hits: Column, least: Column) -> Column:
 
 
 def _close_by(hits: Column, slop: int) -> Column:
-    """Whether two different rare words are off by 1 to `slop` places."""
+    """Whether two different rare words fit, or are off by up to `slop` places."""
     following = F.slice(hits, 2, F.greatest(F.size(hits) - 1, F.lit(0)))
     off = F.zip_with(F.slice(hits, 1, F.size(following)), following,
-                     lambda a, b: (b.shift - a.shift).between(1, slop) & (a.place != b.place))
+                     lambda a, b: (b.shift - a.shift <= slop) & (a.place != b.place))
     return F.exists(off, lambda x: x)
 
 

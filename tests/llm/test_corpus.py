@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -62,22 +63,28 @@ def test_near_duplicates_match_full_comparison(spark, odd_texts):
 def test_benchmark_overlap_matches_a_scan(spark, odd_texts):
     base = words(60, 1)
     items = [(1, " ".join(base[5:20])), (2, "TWO words"), (10, " ".join(base[12:24])), (11, None), (12, "!"), (None, "two words"),
-             (13, " ".join([*base[40:45], "other", *base[46:52]]))]
+             (13, " ".join([*base[40:45], "other", *base[46:52]])), (14, " ".join(base[22:38])), (15, " ".join([*base[2:9], "more", *base[9:11]])),
+             (16, "nobody says two")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    count = Counter(w for _, text in odd_texts for w in split(text))
     expected = []
     for own, text in odd_texts:
-        mine, hit, found = split(text), set(), set()
+        mine, hit, found, near = split(text), set(), set(), set()
         for item, phrase in items:
             w = split(phrase)
             size = min(10, len(w))
+            rare = {p for i in range(len(w) - size + 1) for p in sorted((p for p in range(i, i + size) if count[w[p]]), key=lambda p: (count[w[p]], p))[:2]}
+            shifts = [(j - p, p) for p in rare for j, word in enumerate(mine) if word == w[p]]
+            near |= {str(item)} if item is not None and any(p != q and abs(a - b) <= 3 for a, p in shifts for b, q in shifts) else set()
             for i in range(len(w) - size + 1 if w else 0):
                 at = [j for j in range(len(mine) - size + 1) if mine[j:j + size] == w[i:i + size]]
                 hit |= {p for j in at for p in range(j, j + size)}
                 found |= {str(item)} if at and item is not None else set()
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
-        expected.append((own, len(mine), len(hit), len(found), digest, bool(hit)))
-    got = [tuple(r)[:6] for r in benchmark_overlap(documents(spark, odd_texts), benchmark).collect()]
+        expected.append((own, len(mine), len(hit), len(found), digest, bool(hit), len(near - found)))
+    assert sum(row[6] for row in expected) > 5
+    got = [tuple(r)[:7] for r in benchmark_overlap(documents(spark, odd_texts), benchmark).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert not benchmark_overlap(documents(spark, odd_texts), benchmark.limit(0)).where("contaminated").count()
 
