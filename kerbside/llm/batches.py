@@ -17,15 +17,15 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str,
-           max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose `column` holds at most `max_bytes` of text, or one row."""
+           max_bytes: int = PIECE_BYTES, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Slices of at most `max_rows` rows whose `column` holds at most `max_bytes` of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         total = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = total[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(total, before + max_bytes, "right")))
+            end = max(start + 1, min(start + max_rows, int(np.searchsorted(total, before + max_bytes, "right"))))
             yield batch.slice(start, end - start)
             start = end
 

@@ -14,7 +14,7 @@ GIVEN = {
 }
 GIVEN = {kind: names.split() for kind, names in GIVEN.items()}
 
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία"]
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία"]
 
 SYLLABLES = {
     "latin": "bar bel ber bor cal cor dal del dor far fel gar gor hal hel kar kel lan lin lor mal mar mel mor nal nor "

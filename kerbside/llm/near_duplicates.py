@@ -24,6 +24,8 @@ MAX_BITS = 88
 # Where many texts are almost similar enough, larger sketches tell them apart: at the
 # least similarity they differ in 647 bits of 2,048 on average, with a deviation of 23.
 FINE_SAMPLES, FINE_WORDS, FINE_MAX_BITS = 2048, 32, 738
+# Texts sketched at once: their samples, not their bytes, take most memory when texts are short.
+PIECE_ROWS, FINE_PIECE_ROWS = 2000, 250
 SLOT = 4096          # documents of a band bucket that one task compares others with
 
 _MULTIPLIERS = mix(np.arange(1, FINE_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -48,7 +50,7 @@ def minhash_samples(hashes: np.ndarray, offsets: np.ndarray, count: int = SAMPLE
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", max_rows=PIECE_ROWS):
         hashes, offsets = shingle_hashes(batch.column("text"), WIDTH)
         full = np.flatnonzero(np.diff(offsets) > 0)
         count = np.zeros(batch.num_rows, np.int64)
@@ -87,7 +89,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", max_rows=FINE_PIECE_ROWS):
         hashes, offsets = shingle_hashes(batch.column("text"), WIDTH)
         sketch = odd_sketch(minhash_samples(hashes, offsets, FINE_SAMPLES), FINE_WORDS)
         yield pa.RecordBatch.from_arrays(

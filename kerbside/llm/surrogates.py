@@ -38,16 +38,21 @@ _NUMBERS = re.compile(
     rf"|(?<!\d[ .-])(?:{_NATIONAL})(?![ .-]\d))(?!\w))")
 _SECRETS = re.compile(
     r"(?<!\w)(?P<key>(?:AKIA|ASIA)[A-Z\d]{16}|gh[opsu]_[A-Za-z\d]{36}|sk-[\w-]{20,})(?!\w)"
-    r"|(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<secret>[^\s\"'<>]{6,})")
+    # After a colon, a plain word is a secret only if it is called a password: "the secret: always listen".
+    r"|(?i:\b(?:(?:password|passwd|pwd)\b[\"']?\s{0,3}:|(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s{0,3}"
+    r"(?:=|:(?!\s{0,3}[\"']?[^\W\d_]+(?:['’-][^\W\d_]+)*[\"'.,;:!?)]*(?:\s|$))))\s{0,3}[\"']?)(?P<secret>[^\s\"'<>]{6,})")
 _TITLE = "|".join(TITLES)
 _GIVEN = {name: kind for kind, names in GIVEN.items() for name in names}
+_CAPITALS = "".join(c for c in map(chr, range(0x41, 0x530)) if c.isupper())
+_PART = rf"(?:[ODd]['’])?[{_CAPITALS}][^\W\d_]{{1,30}}"  # Weber, O'Brien
+_SURNAME = rf"{_PART}(?:-{_PART}){{0,3}}"
+# San Francisco Bay and St. John Street are places.
 _NAMES = re.compile(
-    rf"\b(?:(?:{_TITLE})\b\.? )?(?P<given>{'|'.join(sorted(_GIVEN, key=len, reverse=True))}) (?P<family>[^\W\d_a-zа-яα-ω][^\W\d_]{{1,30}})\b"
-    rf"|\b(?:{_TITLE})\b\.? (?P<surname>[^\W\d_a-zа-яα-ω][^\W\d_]{{1,30}})\b")
+    rf"\b(?<!San )(?<!Santa )(?<!St )(?<!St\. )(?<!Saint )(?:(?:{_TITLE})\b\.? )?(?P<given>{'|'.join(sorted(_GIVEN, key=len, reverse=True))})"
+    rf" (?:[{_CAPITALS}]\.? ){{0,2}}(?P<family>{_SURNAME})\b|\b(?:{_TITLE})\b\.? (?P<surname>{_SURNAME})\b")
 # The slow patterns run only over texts that hold what each needs.
 _NAME_WORDS = {*_GIVEN, *TITLES}
 _LETTERS = re.compile(r"[^\W\d_]+")
-_WORDS = re.compile(r"\w+")
 _SECRET_PARTS = ("AKIA", "ASIA", "gho_", "ghp_", "ghs_", "ghu_", "sk-", "=", ":")
 
 
@@ -86,8 +91,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if kind in {"given", "family"}:
             names.setdefault(text[start:end], kind)
     if names:
-        repeats = [(*word.span(), names[word[0]]) for word in _WORDS.finditer(text) if word[0] in names]
-        kept = _apart(kept + repeats)
+        again = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, names), key=len, reverse=True))})(?!\w)")
+        kept = _apart(kept + [(*word.span(), names[word[0]]) for word in again.finditer(text)])
     return kept
 
 
@@ -136,6 +141,11 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "given":
         return _next_names(key, _GIVEN[value])[value]
     if kind == "family":
+        if "-" in value:
+            first, rest = value.split("-", 1)
+            return f"{surrogate(kind, first, key, attempt)}-{surrogate(kind, rest, key, attempt)}"
+        if value[1:2] in {"'", "’"}:
+            return value[:2] + surrogate(kind, value[2:], key, attempt)
         parts = SYLLABLES[_script(value)]
         name = "".join(parts[next(stream) % len(parts)] for _ in range(3 + more)).capitalize()
         return name.upper() if value.isupper() and len(value) > 1 else name
@@ -214,8 +224,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     `key` and the entity; only the rare entities whose surrogate clashed with another
     are joined back to their documents.
 
-    Null texts stay null with no replacements. All other columns stay; one named
-    n_replaced is replaced.
+    Null texts stay null with no replacements, an empty table stays empty. All other columns stay; one
+    named n_replaced is replaced.
     """
     docs = docs.drop("n_replaced").withColumn("text", F.col("text").cast("string"))
     keyed = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
@@ -253,9 +263,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def surrogate_key() -> bytes:
-    """The secret that surrogates depend on, from SURROGATE_KEY; without one, surrogates
-    are repeatable by anyone who has this library."""
-    return hashlib.sha256(os.environ.get("SURROGATE_KEY", "kerbside").encode()).digest()
+    """The secret that surrogates depend on, from SURROGATE_KEY. Without one, every call draws a
+    new key: an entity then has one surrogate within a run, but another in the next."""
+    secret = os.environ.get("SURROGATE_KEY")
+    return hashlib.sha256(secret.encode()).digest() if secret else os.urandom(32)
 
 
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:

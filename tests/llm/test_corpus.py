@@ -6,14 +6,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from kerbside.llm.decontaminate import benchmark_overlap
 from kerbside.llm.language import identify_languages, learn_profiles
-from kerbside.llm.near_duplicates import near_duplicates
+from kerbside.llm.near_duplicates import _fine_sketches, near_duplicates
 from kerbside.llm.quality import largest, resample
 from kerbside.llm.sentencepieces import decode, encode
 from kerbside.llm.surrogates import assign_surrogates, find_entities, replace_personal_data, surrogate
@@ -60,6 +62,15 @@ def test_near_duplicates_match_full_comparison(spark, odd_texts):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_sketches_of_short_texts_take_little_memory():
+    rows = pa.record_batch({"set_id": [b"s"] * 10_000, "text": [" ".join(words(20, i)) for i in range(10_000)]})
+    tracemalloc.start()
+    assert sum(batch.num_rows for batch in _fine_sketches(iter([rows]))) == 10_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+
+
 def test_benchmark_overlap_matches_a_scan(spark, odd_texts):
     base = words(60, 1)
     items = [(1, " ".join(base[5:20])), (2, "TWO words"), (10, " ".join(base[12:24])), (11, None), (12, "!"), (None, "two words"),
@@ -134,6 +145,23 @@ def test_names_are_found_next_to_any_punctuation():
     assert found("(by:Mr. Smith)") == [("family", "Smith")]
 
 
+def test_surnames_of_several_parts_are_found_whole():
+    for text, name in (("John F. Kennedy", "Kennedy"), ("Robert O'Brien left", "O'Brien"), ("Anna Müller-Schmidt", "Müller-Schmidt"), ("Иван Б. Петров", "Петров")):
+        assert found(text)[1:] == [("family", name)], text
+    assert found("Dr. Weber") == [("family", "Weber")]
+    made = surrogate("family", "O'Neil-Weber", b"key")
+    assert re.fullmatch(r"O'[A-Z][a-z]+-[A-Z][a-z]+", made) and made != "O'Neil-Weber"
+
+
+def test_plain_words_are_no_personal_data():
+    for text in ("Marie était là", "Anna öffnete die Tür", "Елена ёлку", "the San Francisco Bay", "St. John Street", "The secret: always listen",
+                 "token: yesterday, of course", "the token: well-known"):
+        assert found(text) == [], text
+    # Made-up secrets.
+    for text, secret in (("password: letmein", "letmein"), ("token: ab12cd34", "ab12cd34"), ("secret=plainword", "plainword"), ('"api_key": "x9-y8-z7"', "x9-y8-z7")):
+        assert found(text) == [("secret", secret)], text
+
+
 def test_long_secrets_are_replaced_whole():
     # The token and the key are made up for the test.
     token, key = "aB3.-_" * 100, "sk-" + "a1-B" * 40
