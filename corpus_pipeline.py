@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontaminate import benchmark_overlap
@@ -23,11 +23,21 @@ def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, same, how)
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all columns but text as one, numbered, so that their names can't clash with those a step adds."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text")).alias("row"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of `docs` from rows set aside."""
+    return [F.col(c) if c == "text" else F.col("row").getField(f"c{i}").alias(c) for i, c in enumerate(docs.columns)]
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text has a language: null texts and texts without letters go."""
     profiles = learn_profiles(docs.where(~held_out()))
-    known = identify_languages(docs, profiles).where(F.coalesce("lang_pred", F.lit("")) != UNKNOWN)
-    return known.select(docs.columns)
+    known = identify_languages(_aside(docs), profiles).where(F.coalesce("lang_pred", F.lit("")) != UNKNOWN)
+    return known.select(_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,22 +56,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark. Null texts have none."""
     found = benchmark_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet")).where("contaminated")
     return _matching(docs, written(found.select("doc_id", "text_key").distinct(), "contaminated"), "left_anti")
 
 
 def replace_private_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with personal data replaced and n_chars, if there, counted anew."""
-    replaced = replace_personal_data(docs, surrogate_key())
+    """All documents, with personal data replaced and n_chars, if there, counted anew. Null texts stay null."""
+    replaced = replace_personal_data(_aside(docs), surrogate_key()).select(_columns(docs))
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return replaced.select(docs.columns)
+    return replaced
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents with the token ids of their text."""
-    return encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """All documents with ids, the token ids of their text: the end id alone for null ones."""
+    encoded = encode(_aside(docs), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select(*(c for c, name in zip(_columns(docs), docs.columns, strict=True) if name != "ids"), "ids")
 
 
 STAGES = [
