@@ -20,7 +20,7 @@ from kerbside.functions.columns import (
     null_if_code,
     ratio_half_up,
 )
-from kerbside.sources.tables import ORDER_COL, data_columns
+from kerbside.sources.tables import ORDER_COL, beginnings, data_columns
 from kerbside.spec import SENTINEL_CODES
 
 # Bytes per value of fixed-width types, for logical data size.
@@ -146,23 +146,30 @@ def top_values(df: DataFrame, table_name: str, columns: Sequence[str], k: int =
             .select(F.lit(table_name).alias("table_name"), "column_name", "rank", "value", "count"))
 
 
-def _examples_ranked(cells: DataFrame, table_name: str, k: int) -> DataFrame:
-    w = Window.partitionBy("column_name").orderBy(ORDER_COL)
-    return (cells.where(F.col("value").isNotNull())
-            .withColumn("position", F.row_number().over(w).cast("long"))
-            .where(F.col("position") <= k)
-            .select(F.lit(table_name).alias("table_name"), "column_name", "position", "value"))
-
-
 def column_examples(df: DataFrame, table_name: str, k: int = 10) -> DataFrame:
     """First ``k`` non-null values of every column in file order, as text.
 
-    ``df`` must carry the file-order column.  Planned as a per-column
-    ``row_number() <= k`` over the whole table, which Spark limits on the map
-    side before the shuffle: each task forwards at most ``k`` values per
-    column, so the shuffle stays small however large the table.
+    ``df`` must carry the file-order column.  Ever longer beginnings of the
+    table are read, each only for the columns that still lack values, so most columns
+    end with the first block and only one that is nearly all null is read
+    whole.  Each task forwards at most ``k`` values per column.  The values found, ``k`` per
+    column, are part of the returned plan.
     """
-    return _examples_ranked(text_columns(df), table_name, k)
+    found: list[tuple] = []
+    missing = data_columns(df)
+    first = Window.partitionBy("column_name").orderBy(ORDER_COL)
+    for head in beginnings(df):
+        cells = text_columns(head, missing).where(F.col("value").isNotNull())
+        ranked = cells.withColumn("position", F.row_number().over(first)).where(F.col("position") <= k)
+        values: dict[str, list[tuple]] = {}
+        for r in ranked.select("column_name", "position", "value").collect():
+            values.setdefault(r.column_name, []).append((table_name, *r))
+        done = set(missing) if head is df else {c for c, rows in values.items() if len(rows) == k}
+        found += [row for c in done for row in values.get(c, [])]
+        missing = [c for c in missing if c not in done]
+        if not missing:
+            break
+    return df.sparkSession.createDataFrame(found, "table_name string, column_name string, position bigint, value string")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN
-from kerbside.sources.tables import ORDER_COL, first_rows, table_path
+from kerbside.sources.tables import ORDER_COL, first_rows, listed_files, table_path
 from kerbside.spec import TABLES, column_type
 
 # Text read as null in every column, as the release's exports write missing values.
@@ -48,8 +48,16 @@ def files_by_header(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str
     return groups
 
 
+def files_with_line_breaks(spark: SparkSession, files: Sequence[str]) -> set[str]:
+    """The files in which a quoted field goes on in the next line: those with a
+    line that has an odd number of quotes.  Lines are read by many tasks."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found = spark.read.text(list(files)).where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+    return {r.file_path for r in found.collect()}
+
+
 def _read_groups(spark: SparkSession, groups: dict[tuple[str, ...], list[str]], names: Sequence[str],
-                 multi_line: bool) -> DataFrame:
+                 multi_line: bool | None) -> DataFrame:
     """The columns ``names`` of all files, each found by its own file's
     header, and the rows' file order: (file and start of the split, number
     within it). A blank sorts before every character of an encoded path."""
@@ -57,15 +65,20 @@ def _read_groups(spark: SparkSession, groups: dict[tuple[str, ...], list[str]],
         F.concat_ws(" ", "_metadata.file_path", F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0"))
         .alias("file"),
         F.monotonically_increasing_id().alias("row"))
+    every = [f for files in groups.values() for f in files]
+    whole = files_with_line_breaks(spark, every) if multi_line is None else set(every) if multi_line else set()
     parts = []
     for header, files in groups.items():
         schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
-        parts.append(_text_reader(spark, multi_line).schema(schema).csv(files).select(*names, place.alias(ORDER_COL)))
+        for together in (False, True):
+            if chosen := [f for f in files if (f in whole) == together]:
+                read = _text_reader(spark, together).schema(schema).csv(chosen)
+                parts.append(read.select(*names, place.alias(ORDER_COL)))
     return reduce(DataFrame.unionAll, parts)
 
 
 def read_csv_text(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None,
-                  null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True,
+                  null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool | None = None,
                   nrows: int | None = None, ordered: bool = False) -> DataFrame:
     """All columns as text, null tokens as null.
 
@@ -74,14 +87,14 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], columns: Seque
     read.  Without ``columns`` the first file's are taken.
 
     ``path`` may be a file, a folder or a glob; all matching files are read.
-    ``multi_line`` allows quoted line breaks; it reads each file in one task,
-    so exports should be split into many files for parallel reads, or read
-    with ``multi_line=False`` when no field holds a line break.  With ``nrows``
+    A file with quoted line breaks is read by one task, all others are split
+    over many; a first pass over the lines tells them apart.  ``multi_line`` set to True
+    or False saves that pass where all files or none have such breaks.  With ``nrows``
     only the first ``nrows`` rows in file order are kept (files by path, then
     place in the file), and only as many files are read as hold them.
     ``ordered`` adds the file-order column.
     """
-    files = sorted(spark.read.text(path).inputFiles())
+    files = listed_files(spark.read.text(path))
     groups = files_by_header(spark, files)
     if not groups:
         raise ValueError(f"no header line in {path}")
@@ -140,7 +153,7 @@ def infer_types(text: DataFrame) -> T.StructType:
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-             null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool = True,
+             null_tokens: Sequence[str] = NULL_TOKENS, multi_line: bool | None = None,
              nrows: int | None = None) -> DataFrame:
     """Read a headered CSV export with a declared schema, or with types chosen
     from the data when ``schema`` is None; with ``nrows`` only the first rows
@@ -158,18 +171,23 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = 0) -> None:
      .option("maxRecordsPerFile", max_records_per_file).csv(path))
 
 
+def _any_case(name: str) -> str:
+    """A glob for names that begin with ``name``, in capitals or not."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in name) + "*"
+
+
 def stage_release(spark: SparkSession, folder: str, out_dir: str, patterns: dict[str, str] | None = None,
-                  multi_line: bool = True) -> str:
+                  multi_line: bool | None = None) -> str:
     """Parse a release's CSV exports once into Parquet tables that the jobs read.
 
     Files of a table are those under ``folder`` whose name begins with the
-    table's, or matches its glob in ``patterns``.  All tables' files and headers
+    table's in any case, or matches its glob in ``patterns``.  All tables' files and headers
     are checked before anything is written.  Rows keep their file order in a
     column of its own.  Returns ``out_dir``.
     """
     tables = {}
     for name in TABLES:
-        path = f"{folder.rstrip('/')}/{(patterns or {}).get(name, name + '*')}"
+        path = f"{folder.rstrip('/')}/{(patterns or {}).get(name, _any_case(name))}"
         try:
             text = read_csv_text(spark, path, multi_line=multi_line, ordered=True)
         except AnalysisException as error:

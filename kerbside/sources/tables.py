@@ -8,10 +8,15 @@ shuffles and does not depend on partitioning.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER_COL = "_file_order"
+_BY_FILE = {"order": "path"}  # marks an order taken from the files that are read
+FIRST_BLOCK = 10_000          # rows that the shortest beginning of a table holds at most
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,13 +26,8 @@ def table_path(root: str, name: str) -> str:
 
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add ``_file_order`` = (file path, row index within the file)."""
-    return df.withColumn(
-        ORDER_COL,
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return df.select("*", order.alias(ORDER_COL, metadata=_BY_FILE))
 
 
 def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False)
     """
     df = spark.read.parquet(table_path(root, name))
     if ORDER_COL in df.columns:
-        return df if ordered else df.drop(ORDER_COL)
+        return df.withMetadata(ORDER_COL, {}) if ordered else df.drop(ORDER_COL)
     return with_file_order(df) if ordered else df
 
 
@@ -80,13 +80,36 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
         .drop("_of_file", "_first", "_offset")
 
 
+def listed_files(df: DataFrame) -> list[str]:
+    """The files of ``df`` by ascending path, written as ``_metadata.file_path``
+    writes them: without the empty host of ``file:///``."""
+    return sorted(re.sub(r"^(\w+):///", r"\1:/", f) for f in df.inputFiles())
+
+
+def beginnings(df: DataFrame) -> Iterator[DataFrame]:
+    """Ever longer beginnings of ``df`` in file order: some rows of its first
+    file, the first file, the first four, and so on up to all of ``df``.
+
+    The path filter reaches the scan's file listing, so a beginning costs what
+    its own files cost.  A table staged from other formats doesn't show
+    in which files its first rows are: it is its only beginning.
+    """
+    if df.schema[ORDER_COL].metadata == _BY_FILE:
+        files, taken = listed_files(df), 1
+        if files:
+            yield df.where((F.col(f"{ORDER_COL}.file") <= files[0]) & (F.col(f"{ORDER_COL}.row") < FIRST_BLOCK))
+        while taken < len(files):
+            yield df.where(F.col(f"{ORDER_COL}.file") <= files[taken - 1])
+            taken *= 4
+    yield df
+
+
 def first_rows(df: DataFrame, n: int, position: str | None = None) -> DataFrame:
     """The first ``n`` rows in file order (all rows if fewer), with their
-    1-based ``position`` if named.  Only the files that hold them are read
-    for their columns: the path filter reaches the scan's file listing."""
-    last = _file_offsets(df).where(F.col("_offset") < n).agg(F.max("_of_file")).first()[0]
-    if last is None:
-        last = ""
+    1-based ``position`` if named.  Later files are neither read nor counted."""
+    for head in beginnings(df):
+        if head.count() >= n:
+            break
     name = position or "_position"
-    rows = with_row_number(df.where(F.col(f"{ORDER_COL}.file") <= last), name).where(F.col(name) <= n)
+    rows = with_row_number(head, name).where(F.col(name) <= n)
     return rows if position else rows.drop(name)

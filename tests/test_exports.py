@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.plans.inspect import inspect_csv_release, inspection_results
 from kerbside.plans.prepare import OUTPUT_TABLES, prepare_all, prepare_csv_release
-from kerbside.sources.csv import NULL_TOKENS, read_csv, write_csv
+from kerbside.sources.csv import NULL_TOKENS, read_csv, stage_release, write_csv
 from kerbside.sources.tables import drop_order, read_table, with_row_number
 from kerbside.spec import TABLES
 
@@ -53,6 +53,25 @@ def test_inspection_from_exports(spark, exports, tmp_path):
     assert found.groupBy("section", "table_name", "item", "position", "metric").count().where("count > 1").isEmpty()
 
 
+def test_files_are_found_in_any_case_and_split_unless_a_field_has_a_line_break(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = "".join(f'K{i},{i}\n' for i in range(4000))
+    for name in ("Collisions", "VEHICLES", "casualties"):
+        (tmp_path / "in" / f"{name}.csv").write_text("collision_index,vehicle_reference\n" + lines)
+    staged = stage_release(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [read_table(spark, staged, name).count() for name in TABLES] == [4000] * 3
+
+    (tmp_path / "b.csv").write_text('a,b\n"one\ntwo, ""three""",1\n')
+    (tmp_path / "c.csv").write_text("a,b\n" + lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        df = read_csv(spark, str(tmp_path / "*.csv"))
+        assert df.rdd.getNumPartitions() > 4 and df.count() == 4001
+        assert df.where("b = 1 and a not like 'K%'").first().a == 'one\ntwo, "three"'
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_missing_table_stops_the_job_before_it_writes(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "collisions.csv").write_text("collision_index\nA\n")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from kerbside.operators.enrich import ManyToOneError
 from kerbside.operators.geo import connected_areas
 from kerbside.operators.merge import merge_release
+from kerbside.operators.profile import column_examples
 from kerbside.plans import hotspots, inspect, models, prepare, reports
 from kerbside.sources.csv import read_csv
-from kerbside.sources.tables import first_rows, read_table, with_row_number
+from kerbside.sources.tables import first_rows, read_table, with_file_order, with_row_number
 from kerbside.streaming import files
 
 COLLISIONS = ("collision_index string, collision_year bigint, latitude double, longitude double, "
@@ -162,13 +163,28 @@ def test_row_numbers_follow_file_order(spark, tmp_path):
     for i, rows in enumerate([[(1,), (2,)], [(3,)], [(4,), (5,), (6,)]]):
         spark.createDataFrame(rows, "v bigint").coalesce(1).write.parquet(f"{folder}/t.parquet/part{i}")
     df = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/t.parquet")
-    from kerbside.sources.tables import with_file_order
-
     numbered = with_row_number(with_file_order(df))
     assert sorted((r.row_number, r.v) for r in numbered.collect()) == [(i, i) for i in range(1, 7)]
     assert sorted(r.v for r in first_rows(with_file_order(df), 4).collect()) == [1, 2, 3, 4]
 
 
+def test_examples_and_first_rows_leave_later_files_unread(spark, tmp_path):
+    folder = tmp_path / "a table.parquet"  # the blank is encoded in file paths
+    for i in range(6):
+        rows = [(10 * i + k, None if i < 5 else f"t{k}", None) for k in range(5)]
+        spark.createDataFrame(rows, "v bigint, late string, never string").coalesce(1).write.parquet(f"{folder}/part{i}")
+    df = with_file_order(spark.read.option("recursiveFileLookup", True).parquet(str(folder)))
+    got = {(r.column_name, r.position): r.value for r in column_examples(df, "T", 3).collect()}
+    assert got == {**{("v", i + 1): str(i) for i in range(3)}, **{("late", i + 1): f"t{i}" for i in range(3)}}
+    # Made up for the test: a damaged last file, which reading would fail on.
+    (last,) = (folder / "part5").glob("*.parquet")
+    last.write_bytes(b"damaged")
+    assert sorted(r.v for r in first_rows(df, 7).collect()) == [0, 1, 2, 3, 4, 10, 11]
+    assert column_examples(df.select("v", "_file_order"), "T", 12).count() == 12
+    with pytest.raises(Exception):
+        column_examples(df, "T", 3)
+
+
 def test_merge_release_replaces_inserts_and_is_repeatable(spark, tmp_path):
     target = fresh(tmp_path, "target")
     spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "k string, v bigint").write.parquet(target)
