@@ -223,27 +223,31 @@ def years_present(spark: SparkSession, root: str) -> DataFrame:
                    for t, df in nulled_tables(spark, root).items()])
 
 
-def contract_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """The eight key-contract rows (table_name, check, value)."""
+def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """The counts behind the key contracts and the issue list (table_name, check, value)."""
     c, v, k = tables["collisions"], tables["vehicles"], tables["casualties"]
     parts = [
-        _pk(c, "Collisions").select("table_name", F.lit("collision_index_unique").alias("check"),
-                                    F.col("is_unique").cast("long").alias("value")),
-        _dups(v, "Vehicles", VEHICLE_KEYS).select("table_name", F.lit("duplicate_key_rows").alias("check"),
-                                                  F.col("duplicate_rows").alias("value")),
-        _dups(k, "Casualties", CASUALTY_KEYS).select("table_name",
-                                                     F.lit("duplicate_key_rows").alias("check"),
-                                                     F.col("duplicate_rows").alias("value")),
-        _orphans(v, c, "Vehicles").select("table_name", F.lit("missing_fk").alias("check"),
-                                          F.col("missing_fk").alias("value")),
-        _orphans(k, c, "Casualties").select("table_name", F.lit("missing_fk").alias("check"),
-                                            F.col("missing_fk").alias("value")),
+        (_pk(c, "Collisions"), "surplus_rows", "surplus_rows"),
+        (_dups(v, "Vehicles", VEHICLE_KEYS), "duplicate_key_rows", "duplicate_rows"),
+        (_dups(k, "Casualties", CASUALTY_KEYS), "duplicate_key_rows", "duplicate_rows"),
+        (_orphans(v, c, "Vehicles"), "missing_fk", "missing_fk"),
+        (_orphans(k, c, "Casualties"), "missing_fk", "missing_fk"),
+        *((_speed(tables[t], label), "speed_limit_outside_allowed", "violations") for t, label in TABLE_LABELS.items()),
     ]
-    for t, label in TABLE_LABELS.items():
-        parts.append(_speed(tables[t], label).select(
-            "table_name", F.lit("speed_limit_outside_allowed").alias("check"),
-            F.col("violations").alias("value")))
-    return _union(parts)
+    return _union([df.select("table_name", F.lit(check).alias("check"), F.col(count).cast("long").alias("value"))
+                   for df, check, count in parts])
+
+
+def _contracts(found: DataFrame) -> DataFrame:
+    """The eight key-contract rows (table_name, check, value) from ``key_checks``."""
+    surplus = F.col("check") == "surplus_rows"
+    return found.select("table_name", F.when(surplus, "collision_index_unique").otherwise(F.col("check")).alias("check"),
+                        F.when(surplus, (F.col("value") == 0).cast("long")).otherwise(F.col("value")).alias("value"))
+
+
+def contract_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """The eight key-contract rows (table_name, check, value)."""
+    return _contracts(key_checks(tables))
 
 
 def premerge_contract_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -256,32 +260,26 @@ def premerge_contracts_capped(spark: SparkSession, root: str, n: int = CAPPED_RO
     return contract_summary(nulled_tables(spark, root, cap=n))
 
 
-def issues_from(tables: dict[str, DataFrame]) -> DataFrame:
-    """Ordered issue messages for failed key contracts (up to five rows)."""
-    c, v, k = tables["collisions"], tables["vehicles"], tables["casualties"]
-    pk = _pk(c, "Collisions").where(~F.col("is_unique")).select(
-        F.lit(1).cast("long").alias("seq"), "table_name", F.lit("collision_index_unique").alias("check"),
-        F.col("surplus_rows").alias("n"),
-        F.format_string("[Collisions] collision_index not unique (dups=%d)", "surplus_rows").alias("message"))
-    parts = [pk]
-    for seq, df, label in ((2, v, "Vehicles"), (3, k, "Casualties")):
-        parts.append(_orphans(df, c, label).where(F.col("missing_fk") > 0).select(
-            F.lit(seq).cast("long").alias("seq"), "table_name", F.lit("missing_fk").alias("check"),
-            F.col("missing_fk").alias("n"),
-            F.format_string(f"[{label}] %d rows missing FK -> Collisions", "missing_fk").alias("message")))
-    for seq, df, label, keys in ((4, v, "Vehicles", VEHICLE_KEYS), (5, k, "Casualties", CASUALTY_KEYS)):
-        key_list = "[" + ", ".join(f"'{x}'" for x in keys) + "]"
-        parts.append(_dups(df, label, keys).where(F.col("duplicate_rows") > 0).select(
-            F.lit(seq).cast("long").alias("seq"), "table_name", F.lit("duplicate_key_rows").alias("check"),
-            F.col("duplicate_rows").alias("n"),
-            F.format_string(f"[{label}] duplicate rows on {key_list}: %d", "duplicate_rows")
-            .alias("message")))
-    return _union(parts)
+def _issues(found: DataFrame) -> DataFrame:
+    """Ordered issue messages (up to five rows) from ``key_checks``."""
+    messages = [("Collisions", "surplus_rows", "[Collisions] collision_index not unique (dups=%d)")]
+    messages += [(t, "missing_fk", f"[{t}] %d rows missing FK -> Collisions") for t in ("Vehicles", "Casualties")]
+    for t, keys in (("Vehicles", VEHICLE_KEYS), ("Casualties", CASUALTY_KEYS)):
+        names = ", ".join(f"'{k}'" for k in keys)
+        messages.append((t, "duplicate_key_rows", f"[{t}] duplicate rows on [{names}]: %d"))
+    seq, message = F.lit(None).cast("long"), F.lit(None).cast("string")
+    for i, (table, check, text) in enumerate(messages, 1):
+        this = (F.col("table_name") == table) & (F.col("check") == check)
+        seq, message = F.when(this, F.lit(i)).otherwise(seq), F.when(this, F.format_string(text, "value")).otherwise(message)
+    name = F.when(F.col("check") == "surplus_rows", "collision_index_unique").otherwise(F.col("check"))
+    rows = found.where((F.col("check") != "speed_limit_outside_allowed")
+                       & ((F.col("value") > 0) | ((F.col("check") == "surplus_rows") & (F.col("value") != 0))))
+    return rows.select(seq.cast("long").alias("seq"), "table_name", name.alias("check"), F.col("value").alias("n"), message.alias("message"))
 
 
 def inspection_issues(spark: SparkSession, root: str) -> DataFrame:
     """Human-readable issue list of the inspection report."""
-    return issues_from(nulled_tables(spark, root))
+    return _issues(key_checks(nulled_tables(spark, root)))
 
 
 # ----------------------------------------------------------------- samples
@@ -348,16 +346,35 @@ REPORT_SECTIONS = ("paths", "shapes", "profiles", "ranges", "categories_top", "y
                    "issues", "run")
 
 
-def report_sections(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+def findings(spark: SparkSession, root: str, nrows: int | None = None) -> dict[str, DataFrame]:
+    """Everything that the inspection finds out, each result computed once and
+    checkpointed, for all reports to draw on.  Results are small: a few rows
+    per column."""
+    raw, tables = raw_tables(spark, root, cap=nrows), nulled_tables(spark, root, ordered=True, cap=nrows)
+
+    def each(measure, of: dict[str, DataFrame] = tables) -> DataFrame:
+        return _union([measure(df, TABLE_LABELS[t]) for t, df in of.items()])
+
+    found = {
+        "shapes": each(profile.table_shape, raw),
+        "sentinels": each(profile.sentinel_null_delta, raw),
+        "stats": each(profile.column_stats),
+        "examples": each(lambda df, label: profile.column_examples(df, label, EXAMPLES_K)),
+        "top": each(lambda df, label: profile.top_values(df, label, CATEGORICAL_COLUMNS, TOP_K)),
+        "ranges": each(checks.range_violations),
+        "years": each(lambda df, label: checks.years_present(df).select(F.lit(label).alias("table_name"), "collision_year")),
+        "checks": key_checks(tables),
+    }
+    return {name: df.checkpoint() for name, df in found.items()}
+
+
+def report_sections(spark: SparkSession, root: str, found: dict[str, DataFrame],
                     options: dict[str, object]) -> DataFrame:
-    """The JSON report's sections as (position, section, body) rows; all of
-    them describe ``tables``, which carry their file order."""
+    """The JSON report's sections as (position, section, body) rows, from ``findings``."""
     from kerbside.sources.tables import table_path
 
     labels = TABLE_LABELS
-    shapes = _union([profile.table_shape(df, labels[t]) for t, df in tables.items()])
-    stats = _union([profile.column_stats(df, labels[t]) for t, df in tables.items()])
-    examples = _union([profile.column_examples(df, labels[t], EXAMPLES_K) for t, df in tables.items()])
+    shapes, stats, examples, ranges, top, years = (found[n] for n in ("shapes", "stats", "examples", "ranges", "top", "years"))
     ex = examples.groupBy("table_name", "column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "value"))), lambda e: e["value"])
         .alias("examples"))
@@ -372,22 +389,18 @@ def report_sections(spark: SparkSession, root: str, tables: dict[str, DataFrame]
     profiles = cols.select("table_name", F.struct(
         "rows", F.size("columns").cast("long").alias("cols"),
         ratio_half_up(F.col("size_bytes"), F.lit(1048576), scale=1).alias("memory_mb"), "columns").alias("v"))
-    ranges = _union([checks.range_violations(df, labels[t]) for t, df in tables.items()])
     ranges = ranges.groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct(
             "column_name", F.struct(F.col("lo").alias("min"), F.col("hi").alias("max"), "violations")))).alias("v"))
-    top = _union([profile.top_values(df, labels[t], CATEGORICAL_COLUMNS, TOP_K) for t, df in tables.items()])
     top = top.groupBy("table_name", "column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "value", "count"))),
                     lambda e: F.struct(e["value"].alias("value"), e["count"].alias("count"))).alias("values"))
     top = top.groupBy("table_name").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "values")))
                                         .alias("v"))
-    years = _union([checks.years_present(df).select(F.lit(labels[t]).alias("table_name"), "collision_year")
-                    for t, df in tables.items()])
     years = years.groupBy("table_name").agg(F.array_sort(F.collect_list("collision_year")).alias("v"))
-    contracts = contract_summary(tables).select(
+    contracts = _contracts(found["checks"]).select(
         F.concat_ws(".", "table_name", "check").alias("k"), F.col("value").alias("v"))
-    issues = issues_from(tables).agg(F.to_json(F.transform(
+    issues = _issues(found["checks"]).agg(F.to_json(F.transform(
         F.array_sort(F.collect_list(F.struct("seq", "message"))), lambda e: e["message"]), _KEEP_NULLS)
         .alias("body"))
     paths = spark.createDataFrame([(labels[t], table_path(root, t)) for t in TABLES], "k string, v string")
@@ -414,8 +427,7 @@ def profile_json_report(spark: SparkSession, root: str, out_dir: str | None = No
     under ``out_dir``; returns its sections (position, section, body)."""
     from kerbside.sources.reports import json_document, write_json_document
 
-    tables = nulled_tables(spark, root, ordered=True, cap=nrows)
-    sections = report_sections(spark, root, tables, {"nrows": nrows, "emit_samples": emit_samples})
+    sections = report_sections(spark, root, findings(spark, root, nrows), {"nrows": nrows, "emit_samples": emit_samples})
     out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
     write_json_document(json_document(sections), f"{out_dir}/premerge_profile.json")
     return spark.read.text(f"{out_dir}/premerge_profile.json").select(
@@ -432,74 +444,52 @@ def default_report_dir(spark: SparkSession) -> str:
     return scratch_path(spark, "profile")
 
 
-def premerge_inspection(spark: SparkSession, root: str, out_dir: str | None = None,
-                        nrows: int | None = None, emit_samples: bool = False,
-                        persist: bool = False) -> DataFrame:
-    """The whole inspection: writes ``columns_profile.csv``,
-    ``premerge_profile.json`` and, with ``emit_samples``, one sample CSV per
-    table under ``out_dir``; returns the scalar results in long form
-    (section, table_name, item, value), checkpointed.
-
-    The report makes about fifteen passes over the three tables.  With
-    ``persist`` the sentinel-nulled tables are kept in executor memory and
-    local disk for the run (lost blocks are recomputed from the files);
-    without it each pass rescans Parquet, reading only the columns it needs.
-    """
-
-    out_dir = (out_dir or default_report_dir(spark)).rstrip("/")
-    tables = nulled_tables(spark, root, ordered=True, cap=nrows)
-    if persist:
-        from pyspark import StorageLevel
-
-        tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in tables.items()}
-    try:
-        return _inspect(spark, root, tables, out_dir, nrows, emit_samples)
-    finally:
-        if persist:
-            for df in tables.values():
-                df.unpersist()
-
-
-def _inspect(spark: SparkSession, root: str, tables: dict[str, DataFrame], out_dir: str,
-             nrows: int | None, emit_samples: bool) -> DataFrame:
+def write_reports(spark: SparkSession, root: str, found: dict[str, DataFrame], out_dir: str,
+                  nrows: int | None = None, emit_samples: bool = False) -> None:
+    """Write ``columns_profile.csv``, ``premerge_profile.json`` and, with
+    ``emit_samples``, one sample CSV per table under ``out_dir``."""
     from kerbside.sources.reports import json_document, write_json_document, write_profile_csv, write_sample_csv
 
-    stats = _union([profile.column_stats(df, TABLE_LABELS[t]) for t, df in tables.items()])
-    write_profile_csv(stats.select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique",
-                                   "size_bytes"), f"{out_dir}/columns_profile.csv")
-    sections = report_sections(spark, root, tables, {"nrows": nrows, "emit_samples": emit_samples})
+    write_profile_csv(found["stats"].select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique",
+                                            "size_bytes"), f"{out_dir}/columns_profile.csv")
+    sections = report_sections(spark, root, found, {"nrows": nrows, "emit_samples": emit_samples})
     write_json_document(json_document(sections), f"{out_dir}/premerge_profile.json")
     if emit_samples:
         for t, df in sample_rows(spark, root, min(SAMPLE_ROWS, nrows or SAMPLE_ROWS)).items():
             write_sample_csv(df, f"{out_dir}/samples/{t}_sample_{SAMPLE_ROWS}.csv")
-    raw = raw_tables(spark, root, cap=nrows)
-    top = _union([profile.top_values(df, TABLE_LABELS[t], CATEGORICAL_COLUMNS, TOP_K) for t, df in tables.items()])
+
+
+def premerge_inspection(spark: SparkSession, root: str, out_dir: str | None = None,
+                        nrows: int | None = None, emit_samples: bool = False) -> DataFrame:
+    """The whole inspection: writes the reports of ``write_reports`` under
+    ``out_dir`` and returns the scalar results in long form (section,
+    table_name, item, value).  Each result is computed once."""
+    found = findings(spark, root, nrows)
+    write_reports(spark, root, found, (out_dir or default_report_dir(spark)).rstrip("/"), nrows, emit_samples)
     parts = [
-        _union([profile.table_shape(df, TABLE_LABELS[t]) for t, df in raw.items()]).select(
+        found["shapes"].select(
             F.lit("shapes").alias("section"), "table_name",
             F.inline(F.array(F.struct(F.lit("rows").alias("item"), F.col("rows").alias("value")),
                              F.struct(F.lit("cols").alias("item"), F.col("cols").alias("value"))))),
-        _union([profile.sentinel_null_delta(df, TABLE_LABELS[t]) for t, df in raw.items()]).select(
+        found["sentinels"].select(
             F.lit("sentinels").alias("section"), "table_name", F.lit("new_nulls").alias("item"),
             F.col("new_nulls").alias("value")),
-        contract_summary(tables).select(F.lit("contracts").alias("section"), "table_name",
+        _contracts(found["checks"]).select(F.lit("contracts").alias("section"), "table_name",
                                         F.col("check").alias("item"), "value"),
-        _union([checks.range_violations(df, TABLE_LABELS[t]) for t, df in tables.items()]).select(
+        found["ranges"].select(
             F.lit("ranges").alias("section"), "table_name", F.col("column_name").alias("item"),
             F.col("violations").alias("value")),
-        _union([checks.years_present(df).select(
-            F.lit("years_present").alias("section"), F.lit(TABLE_LABELS[t]).alias("table_name"),
-            F.lit("collision_year").alias("item"), F.col("collision_year").alias("value"))
-            for t, df in tables.items()]),
-        top.select(F.lit("top_values").alias("section"), "table_name",
+        found["years"].select(F.lit("years_present").alias("section"), "table_name",
+                              F.lit("collision_year").alias("item"), F.col("collision_year").alias("value")),
+        found["top"].select(F.lit("top_values").alias("section"), "table_name",
                    F.concat_ws("=", "column_name", "value").alias("item"), F.col("count").alias("value")),
-        stats.select(F.lit("columns").alias("section"), "table_name", F.inline(F.array(*[
+        found["stats"].select(F.lit("columns").alias("section"), "table_name", F.inline(F.array(*[
             F.struct(F.concat_ws(".", "column_name", F.lit(n)).alias("item"), F.col(n).cast("long").alias("value"))
             for n in ("non_null", "nunique", "size_bytes")]))),
-        issues_from(tables).select(F.lit("issues").alias("section"), "table_name", F.col("check").alias("item"),
+        _issues(found["checks"]).select(F.lit("issues").alias("section"), "table_name", F.col("check").alias("item"),
                                    F.col("n").alias("value")),
     ]
-    return _union(parts).select("section", "table_name", "item", F.col("value").cast("long")).checkpoint()
+    return _union(parts).select("section", "table_name", "item", F.col("value").cast("long"))
 
 
 # ----------------------------------------------------------------- exports as input
@@ -523,22 +513,21 @@ def _long_form(df: DataFrame, section: str, item: str | None = None, position: s
                      F.inline(F.array(*values)))
 
 
-def inspection_results(spark: SparkSession, root: str) -> DataFrame:
-    """Every result of the inspection in one long table (section, table_name,
-    item, position, metric, number, text). Years are numbered in ascending order."""
-    years = years_present(spark, root)
+def inspection_results(found: dict[str, DataFrame]) -> DataFrame:
+    """All ``findings`` in one long table (section, table_name, item, position,
+    metric, number, text). Years are numbered in ascending order."""
     place = F.row_number().over(Window.partitionBy("table_name").orderBy("collision_year"))
-    stats = _stats(spark, root).select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique", "size_bytes")
+    stats = found["stats"].select("table_name", "column_name", "dtype", "non_null", "null_pct", "nunique", "size_bytes")
     profile_rows = stats.withColumn("position", F.row_number().over(Window.orderBy("table_name", "column_name")))
     return _union([
-        _long_form(table_shapes(spark, root), "table_shapes"),
-        _long_form(sentinel_null_delta(spark, root), "sentinel_null_delta"),
-        _long_form(premerge_contract_summary(spark, root), "premerge_contract_summary", "check"),
-        _long_form(inspection_issues(spark, root), "inspection_issues", None, "seq", ("check",)),
-        _long_form(range_violations(spark, root), "range_violations", "column_name"),
-        _long_form(years.withColumn("position", place), "years_present", None, "position"),
-        _long_form(top_values(spark, root), "top_values", "column_name", "rank"),
-        _long_form(column_examples(spark, root), "column_examples", "column_name", "position"),
+        _long_form(found["shapes"], "table_shapes"),
+        _long_form(found["sentinels"], "sentinel_null_delta"),
+        _long_form(_contracts(found["checks"]), "premerge_contract_summary", "check"),
+        _long_form(_issues(found["checks"]), "inspection_issues", None, "seq", ("check",)),
+        _long_form(found["ranges"], "range_violations", "column_name"),
+        _long_form(found["years"].withColumn("position", place), "years_present", None, "position"),
+        _long_form(found["top"], "top_values", "column_name", "rank"),
+        _long_form(found["examples"], "column_examples", "column_name", "position"),
         _long_form(profile_rows, "columns_profile", "column_name", "position"),
     ])
 
@@ -551,5 +540,6 @@ def inspect_csv_release(spark: SparkSession, folder: str, out_dir: str | None =
     from kerbside.sources.csv import stage_release
 
     root = stage_release(spark, folder, scratch_path(spark, "staged"))
-    premerge_inspection(spark, root, out_dir, emit_samples=emit_samples)
-    return inspection_results(spark, root)
+    found = findings(spark, root)
+    write_reports(spark, root, found, (out_dir or default_report_dir(spark)).rstrip("/"), emit_samples=emit_samples)
+    return inspection_results(found)

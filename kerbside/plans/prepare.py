@@ -406,9 +406,9 @@ def strict_quality_gate(spark: SparkSession, root: str, strict: bool = False,
     With ``strict`` and at least one issue, fail before anything is written;
     otherwise run and write the prepare job.  Returns (passed, issue_count).
     """
-    from kerbside.plans.inspect import issues_from, nulled_tables
+    from kerbside.plans.inspect import inspection_issues
 
-    issue_count = issues_from(nulled_tables(spark, root)).count()
+    issue_count = inspection_issues(spark, root).count()
     if strict and issue_count > 0:
         raise QualityGateError(f"{issue_count} inspection issue(s); prepare job not run")
     prepare_all(spark, root, out_dir)

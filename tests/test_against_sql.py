@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from kerbside.plans import hotspots, inspect, prepare, quality, reports
+from kerbside.plans import hotspots, inspect, outcomes, prepare, quality, reports
 from kerbside.plans.sql import reference_sql
 from tests.sqlcheck import assert_same
 
@@ -71,6 +71,12 @@ QUERIES = {
     "police_force_quality_scorecard": quality.police_force_quality_scorecard,
     "junction_severity": reports.junction_severity,
     "casualty_age_band_trend": reports.casualty_age_band_trend,
+    "collision_facts": outcomes.collision_facts,
+    "dashboard_cube": outcomes.dashboard_cube,
+    "district_hotspot_ranking": outcomes.district_hotspot_ranking,
+    "severity_mismatch_detail": outcomes.severity_mismatch_detail,
+    "vehicle_age_severity": outcomes.vehicle_age_severity,
+    "vehicle_conflict_casualties": outcomes.vehicle_conflict_casualties,
     "hotspot_grid_cells": hotspots.hotspot_grid_cells,
     "hotspot_grid_clusters": hotspots.hotspot_grid_clusters,
     "premerge_contracts_capped": inspect.premerge_contracts_capped,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.plans.inspect import inspect_csv_release, inspection_results
+from kerbside.plans.inspect import findings, inspect_csv_release, inspection_results
 from kerbside.plans.prepare import OUTPUT_TABLES, prepare_all, prepare_csv_release
 from kerbside.sources.csv import NULL_TOKENS, read_csv, stage_release, write_csv
 from kerbside.sources.tables import drop_order, read_table, with_row_number
@@ -48,7 +48,7 @@ def test_prepare_job_from_exports(spark, exports, tmp_path):
 def test_inspection_from_exports(spark, exports, tmp_path):
     folder, tables = exports
     found = inspect_csv_release(spark, folder, str(tmp_path / "out")).checkpoint()
-    same_rows(found, inspection_results(spark, tables))
+    same_rows(found, inspection_results(findings(spark, tables)))
     assert found.select("section").distinct().count() == 9
     assert found.groupBy("section", "table_name", "item", "position", "metric").count().where("count > 1").isEmpty()
 
