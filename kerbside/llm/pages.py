@@ -32,28 +32,31 @@ _CHROME_NAMES = re.compile(
 _LAYOUT_NAMES = re.compile(r"banner|header|masthead|menu|modal|notices?|popup|sidebar|toolbar|widget")
 _PLACE_NAMES = re.compile(
     r"(?!no|is|on)[a-z]{1,2}|\d*|area|articles?|bar|block|body|bottom|box|buttons?|consent|container|content|entry|first|form|global|icons?|inner|"
-    r"items?|left|links?|list|main|media|meta|mobile|page|posts?|primary|respond|right|secondary|section|signup|site|slot|sticky|thread|top|"
+    r"items?|left|links?|list|main|media|meta|mobile|page|posts?|primary|readers?|respond|right|secondary|section|signup|site|slot|sticky|thread|top|"
     r"unit|widgets|wrap|wrapper")
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-]|-?body)", re.I)
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+# A quote begins a value only after an equals sign: elsewhere, as in title=it's, it is a character.
+_ATTRIBUTES = r"""((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)"""
+_TAG = re.compile(rf"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}(?:>|$)", re.S)
 _HIDDEN_TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)({'|'.join(sorted(_HIDDEN))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)({'|'.join(sorted(_HIDDEN))})(?=[\s/>]){_ATTRIBUTES}>", re.S | re.I)
 _BLOCK_TAG = re.compile(
     r"</?(?:address|article|aside|blockquote|body|center|dd|details|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|li|main|menu|nav|"
     r"ol|p|pre|section|table|tbody|td|tfoot|th|thead|tr|ul)(?=[\s/>])", re.I)
+_UNSEEN = re.compile(r"display\s*:\s*none|(?:^|\s)hidden(?=[\s=/]|$)", re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Element(NamedTuple):
     """A block-level element: its parent's number, whether it or one around it is furniture, whether it
     looks like furniture but may be a wrapper of the whole page, whether it or one around it
-    is for the main text, how surely it holds the page's main text itself (2, 1 or 0), and
+    is for the main text (2 in an article, else 1 or 0), how surely it holds the page's main text itself (2, 1 or 0), and
     whether it is a form."""
 
     parent: int
     chrome: bool
     layout: bool
-    main: bool
+    main: int
     rank: int
     form: bool
 
@@ -66,7 +69,7 @@ class Block(NamedTuple):
     words: int
     linked: int
     chrome: bool
-    main: bool
+    main: int
 
 
 @lru_cache(maxsize=10_000)
@@ -134,7 +137,7 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    elements, stack = [Element(0, False, False, False, 0, False)], [("", 0)]
+    elements, stack = [Element(0, False, False, 0, 0, False)], [("", 0)]
     link, end, hidden_ends = False, 0, None
 
     def close() -> None:
@@ -171,15 +174,23 @@ def text_blocks(page: str) -> list[Block]:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
                 if at is not None:
                     del stack[at:]
-            elif name not in _VOID and name not in {"p", "li"}:
+                continue
+            # The next block ends a paragraph, the next item of the same list an item.
+            if stack[-1][0] == "p":
+                stack.pop()
+            if name == "li":
+                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in {"li", "ul", "ol", "menu"}), 0)
+                if stack[at][0] == "li":
+                    del stack[at:]
+            if name not in _VOID and (name not in {"p", "li"} or "=" in tag[3] or "hidden" in tag[3]):
                 around = elements[stack[-1][1]]
                 named = " ".join(filter(None, (v for m in _NAMED.findall(tag[3]) for v in m)))
                 chrome, layout = _named_furniture(named) if name not in {"body", "head", "html", *_MAIN} else (False, False)
-                chrome |= name in _CHROME
+                chrome |= name in _CHROME or bool(_UNSEEN.search(tag[3]))
                 layout |= name == "form" or (name == "header" and not around.main)
-                own = bool(_MAIN_NAMES.search(named))
+                own = name not in {"p", "li"} and bool(_MAIN_NAMES.search(named))
                 rank = 0 if layout else 2 if name in _MAIN else int(own)
-                elements.append(Element(stack[-1][1], around.chrome or chrome, layout, around.main or own or name in _MAIN, rank, name == "form"))
+                elements.append(Element(stack[-1][1], around.chrome or chrome, layout, max(around.main, 2 if name == "article" else int(own or name in _MAIN)), rank, name == "form"))
                 stack.append((name, len(elements) - 1))
     parts.append(page[end:])
     close()
@@ -195,7 +206,7 @@ def text_blocks(page: str) -> list[Block]:
 
 
 # Labelled blocks: words and per cent of them in links, for the block before, the block itself
-# and the one after; whether it stands in page furniture, whether in the main element; 1 for main text.
+# and the one after; whether it stands in page furniture; 2 in an article, 1 in another main element; 1 for main text.
 LABELLED = np.array([
     [0, 0, 1, 100, 1, 100, 1, 0, 0], [1, 100, 1, 100, 1, 100, 1, 0, 0], [1, 100, 2, 100, 8, 0, 1, 0, 0], [2, 100, 8, 0, 7, 0, 1, 0, 0],
     [60, 0, 9, 0, 0, 0, 1, 0, 0], [45, 0, 12, 0, 4, 50, 1, 1, 0], [80, 0, 30, 0, 25, 0, 1, 1, 0], [12, 0, 40, 5, 3, 0, 1, 1, 0],
@@ -212,6 +223,9 @@ LABELLED = np.array([
     [1, 0, 1, 0, 9, 0, 0, 1, 1], [1, 0, 30, 0, 20, 0, 0, 1, 1], [20, 0, 3, 0, 12, 0, 0, 1, 1], [8, 0, 70, 0, 10, 0, 0, 1, 1],
     [80, 0, 120, 0, 200, 0, 0, 1, 1], [200, 0, 80, 0, 14, 0, 0, 1, 1], [3, 0, 2, 0, 2, 0, 0, 1, 1], [0, 0, 9, 0, 40, 0, 0, 1, 1],
     [25, 0, 40, 0, 5, 100, 0, 1, 1], [5, 100, 30, 0, 25, 0, 0, 1, 1], [9, 0, 1, 0, 12, 0, 0, 1, 1], [0, 0, 4, 0, 3, 0, 0, 1, 1]])
+# In an article, the same blocks are all text but for furniture, lists of links included.
+_IN_MAIN = LABELLED[LABELLED[:, 7] == 1]
+LABELLED = np.vstack([LABELLED, np.column_stack([_IN_MAIN[:, :7], np.full(len(_IN_MAIN), 2), _IN_MAIN[:, 6] == 0])])
 
 
 def grow_tree(rows: np.ndarray, depth: int = 6) -> tuple | int:
@@ -254,7 +268,7 @@ def main_text(page: str) -> str:
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`pages` (html) with text, the article without menus, notices, adverts, comments and markup,
-    and n_chars, its length. Null and empty pages give an empty text. The column html is
+    and n_chars, its length. Null and empty pages give an empty text, an empty table gives none. The column html is
     dropped; columns named text or n_chars are replaced."""
     pages = pages.drop("text", "n_chars").withColumn("html", F.col("html").cast("string"))
     names = [c for c in pages.columns if c != "html"]

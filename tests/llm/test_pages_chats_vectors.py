@@ -21,6 +21,7 @@ def test_main_text_leaves_page_furniture_out(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(rows).collect()}
     text = "Title & more\n\nShort.\n\nA link in a text that goes on"
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
+    assert extract_main_text(rows.limit(0)).count() == 0
 
 
 def test_wrappers_around_the_article_are_no_furniture():
@@ -51,6 +52,22 @@ def test_unclosed_hidden_elements_end_at_the_next_block():
         assert main_text(f"<!DOCTYPE html><html>{page}") == text, page
 
 
+def test_stray_quotes_leave_the_text_whole():
+    text = "A long first sentence of the article stands here.\n\nAnd a second one's words say some more about it."
+    first, second = text.split("\n\n")
+    for tag in ("<p data-n=it's>", '<p data-n=5">', '<p title="a > b" data-n=\'x > y\'>', "<p title = 'it is \"so\"'>", '<p "">'):
+        assert main_text(f"<article><p>{first}</p>{tag}{second}</p></article><footer>It's ours</footer>") == text, tag
+
+
+def test_articles_keep_links_and_lose_marked_paragraphs():
+    text = ["A long first sentence of the article stands here.", "Read the full report", "First source", "Second source", "The end of it has a few more words."]
+    body = (f"<p>{text[0]}</p><p class=advertisement>Buy now, pay later, and think of it next year.</p><p><a href=x>{text[1]}</a></p>"
+            f"<ul><li><a href=x>{text[2]}</a><li class='comment'>A reader's remark<p>that is rather long.</p><li><a href=y>{text[3]}</a></ul>"
+            f"<div style='color:red; display: none'>Nobody sees this sentence of several words.</div><p hidden>Nor does anyone see this one.</p><p>{text[4]}</p>")
+    comments = '<section id="reader-comments"><p>Another reader has a long remark about all of this.</p></section>'
+    assert main_text(f"<article>{body}{comments}</article>") == "\n\n".join(text)
+
+
 def turns_of(text: str) -> list[str]:
     return [part.split("\n", 1)[0] for part in text.split("<|im_start|>")[1:]]
 
