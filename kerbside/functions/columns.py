@@ -154,5 +154,5 @@ def ratio_half_up(num: Column, den: Column, scale: int = 100, places: int = 2) -
     d = den.cast("long")
     a = F.lit(2 * scale * unit) * n + d
     b = F.lit(2) * d
-    whole = ((a - F.pmod(a, b)) / b).cast("long")
+    whole = F.call_function("div", a - F.pmod(a, b), b)
     return F.when(d != 0, whole.cast("double") / F.lit(float(unit)))

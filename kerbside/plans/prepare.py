@@ -447,7 +447,7 @@ def validate_processed(spark: SparkSession, out_dir: str) -> DataFrame:
     col_counts = col.agg(
         F.count_if(F.col(COLLISION_KEY).isNull()).alias("null_key"),
         (F.count(F.lit(1)) - F.count_distinct(F.col(COLLISION_KEY))
-         - F.max(F.col(COLLISION_KEY).isNull().cast("int")).cast("long")).alias("key_surplus"),
+         - F.coalesce(F.max(F.col(COLLISION_KEY).isNull().cast("int")), F.lit(0)).cast("long")).alias("key_surplus"),
         F.count_if(~bbox_keep(F.col("latitude"), F.col("longitude"))).alias("outside_box"),
         F.count_if(F.col("speed_limit").isNotNull()
                    & ~F.col("speed_limit").isin(list(ALLOWED_SPEED_LIMITS))).alias("speed_not_allowed"),

@@ -105,7 +105,7 @@ def date_time_validity(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_labels(labels: DataFrame) -> DataFrame:
     """One label per (field_name, code): trimmed, the smallest if several."""
-    return labels.groupBy("field_name", "code").agg(F.min(F.trim(F.col("label"))).alias("label"))
+    return labels.groupBy("field_name", "code").agg(F.min(F.regexp_replace("label", r"(?U)^\s+|\s+$", "")).alias("label"))
 
 
 def code_label_coverage(spark: SparkSession, root: str) -> DataFrame:
