@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from kerbside.llm.batches import pieces
 
 MARK = "▁"  # what the library turns a space into
-TABLE_ROWS = 1_000_000  # distinct marked words that a task remembers before it starts anew
+TABLE_ROWS = 200_000  # distinct marked words that a task remembers (some 60 MB) before it starts anew
 
 # A marked word: white-space marks and what follows up to the next mark. No piece of a
 # vocabulary checked by `_load` crosses from one to the next.
