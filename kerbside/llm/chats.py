@@ -107,10 +107,12 @@ def format_chats(turns: DataFrame) -> DataFrame:
     range partitions that rows are sorted in, so a huge conversation is spread over tasks. The
     parts' texts in order of `part`, joined by nothing, are the whole conversation.
 
-    Exact repeats of a row are dropped. Rows sort by turn, null first, then role and text. Null
-    texts are empty, and rows without conv_id form one conversation.
+    Exact repeats of a numbered row are dropped; without a turn number, equal rows are turns of
+    their own. Rows sort by turn, null first, then role and text. Null texts are empty, and
+    rows without conv_id form one conversation. An empty table gives an empty result.
     """
-    rows = turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), F.col("text").cast("string").alias("text")).distinct()
+    rows = turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), F.col("text").cast("string").alias("text"),
+                        F.when(F.col("turn").isNull(), F.monotonically_increasing_id()).alias("unnumbered")).distinct().drop("unnumbered")
     order = ["conv_id", "turn", "role", "text"]
     # The row number holds the partition in its upper bits; range partitions are in order.
     numbered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())

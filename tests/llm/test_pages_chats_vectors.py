@@ -105,6 +105,15 @@ def test_long_chats_are_cut_and_join_again(spark):
     assert "".join(r.text for r in got if r.conv_id == 8) == "<|im_start|>user\nhi <| im_end|><|im_end|>\n"
 
 
+def test_equal_turns_without_a_number_all_stay(spark):
+    # Made-up chat turns.
+    rows = [(1, None, "user", "again"), (1, None, "user", "again"), (2, 5, "user", "once"), (2, 5, "user", "once")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = {r.conv_id: r.text for r in format_chats(turns).collect()}
+    assert got == {1: "<|im_start|>user\nagain\nagain<|im_end|>\n", 2: "<|im_start|>user\nonce<|im_end|>\n"}
+    assert format_chats(turns.limit(0)).count() == 0
+
+
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((6, 16))
