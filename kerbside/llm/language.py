@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import pieces
+from kerbside.llm.storage import in_small_batches
 
 GRAMS = 3           # longest n-gram
 PROFILE_SIZE = 400  # ranks of a language profile and of a document's
@@ -61,7 +62,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
     """The `size` most frequent n-grams of each language, most frequent first, counted
     over all rows of `docs` (text, lang) that have both. Equal counts rank by the n-gram.
     Only these short lists reach the caller."""
-    known = docs.where("text is not null and lang is not null").select(F.col("text"), F.col("lang"))
+    known = in_small_batches(docs).where("text is not null and lang is not null").select(F.col("text"), F.col("lang"))
     counts = known.mapInArrow(_gram_counts, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
@@ -118,7 +119,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], size: in
     text that is null or has no letters gives `und` and score 0; without any profile,
     other texts give null. Columns named lang_pred or score are replaced.
     """
-    docs = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
+    docs = in_small_batches(docs).drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(_classifier(profiles, size), f"{fields}, lang_pred string, score double")
 

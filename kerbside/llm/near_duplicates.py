@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import mix, pieces, shingle_hashes
 from kerbside.llm.components import connected_components
-from kerbside.llm.storage import broadcast_within, written
+from kerbside.llm.storage import broadcast_within, in_small_batches, written
 
 WIDTH = 5            # words in a shingle
 SIMILARITY = 75      # per cent of the union that two linked documents share
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id are judged by their own text. A null doc_id is never a component_id unless
     the component has no other. An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     signed = written(texts.mapInArrow(_signatures, _SIGNATURES), "signatures")
     filled = signed.where("n_shingles > 0")

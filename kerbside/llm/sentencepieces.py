@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kerbside.llm.batches import pieces
+from kerbside.llm.storage import in_small_batches
 
 MARK = "▁"  # what the library turns a space into
 TABLE_ROWS = 200_000  # distinct marked words that a task remembers (some 60 MB) before it starts anew
@@ -69,7 +70,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    docs = docs.drop("ids").withColumn("text", F.col("text").cast("string"))
+    docs = in_small_batches(docs).drop("ids").withColumn("text", F.col("text").cast("string"))
     return docs.mapInArrow(run, docs.withColumn("ids", F.lit(None).cast("array<int>")).schema)
 
 

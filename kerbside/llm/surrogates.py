@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.batches import pieces
 from kerbside.llm.names import GIVEN, SYLLABLES, TITLES
-from kerbside.llm.storage import broadcast_within, written
+from kerbside.llm.storage import broadcast_within, in_small_batches, written
 
 _EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w+-][\w.+-]{0,63}@[^\W_](?:[\w-]{0,62}\.){1,8}[^\W\d_]{2,24})")
 # National phone numbers: 06 12 34 56 78, 020 7946 0958, (030) 1234567 or 8 (495) 123-45-67, but not as part of
@@ -227,7 +227,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Null texts stay null with no replacements, an empty table stays empty. All other columns stay; one
     named n_replaced is replaced.
     """
-    docs = docs.drop("n_replaced").withColumn("text", F.col("text").cast("string"))
+    docs = in_small_batches(docs).drop("n_replaced").withColumn("text", F.col("text").cast("string"))
     keyed = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     mentions = written(keyed.mapInArrow(_mentions, "doc_id string, text_key bigint, kind string, value string"), "mentions")
     retried = assign_surrogates(mentions, key).where("attempt > 0").select("kind", "value", "attempt")

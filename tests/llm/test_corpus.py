@@ -11,6 +11,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kerbside.llm.decontaminate import benchmark_overlap
@@ -18,6 +19,7 @@ from kerbside.llm.language import identify_languages, learn_profiles
 from kerbside.llm.near_duplicates import _fine_sketches, near_duplicates
 from kerbside.llm.quality import largest, resample
 from kerbside.llm.sentencepieces import decode, encode
+from kerbside.llm.storage import BATCH_BYTES, in_small_batches
 from kerbside.llm.surrogates import assign_surrogates, find_entities, replace_personal_data, surrogate
 from kerbside.llm.wordpieces import PieceCounter, count_tokens
 
@@ -71,6 +73,25 @@ def test_sketches_of_short_texts_take_little_memory():
     assert peak < 60_000_000
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows], "size": [batch.nbytes]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    try:
+        spark.conf.unset(setting)
+        texts = in_small_batches(spark.range(0, 90, 1, 1).select(F.repeat(F.lit("word "), 40_000).alias("text")))
+        got = texts.mapInArrow(sizes, "n bigint, size bigint").collect()
+        assert sum(r.n for r in got) == 90 and max(r.size for r in got) < BATCH_BYTES + 300_000
+        spark.conf.set(setting, "7000000")
+        in_small_batches(texts)
+        assert spark.conf.get(setting) == "7000000"
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def test_benchmark_overlap_matches_a_scan(spark, odd_texts):
     base = words(60, 1)
     items = [(1, " ".join(base[5:20])), (2, "TWO words"), (10, " ".join(base[12:24])), (11, None), (12, "!"), (None, "two words"),
