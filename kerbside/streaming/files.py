@@ -3,9 +3,9 @@
 Files are picked up from a folder (or glob) and processed in arrival order,
 optionally at most ``max_files`` per micro-batch.  Within a micro-batch rows
 are ordered by (file path, row index), so keep-first is exact however many
-files a batch holds, provided files arrive in path order.  Progress and operator state live in a
-checkpoint folder, and results go to sinks that commit each micro-batch
-exactly once, so a stopped job restarted on the same checkpoint neither loses
+files a batch holds.  Progress lives in a checkpoint folder, the keys already seen are those of
+the output folder, which therefore stays with it, and results go to sinks that commit each micro-batch
+exactly once, so a stopped job restarted on the same folders neither loses
 nor repeats rows.
 """
 
@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.columns import parse_release_date
-from kerbside.operators.clean import normalize_keys, null_sentinels
+from kerbside.operators.clean import dedup_keep_first, normalize_keys, null_sentinels
 from kerbside.operators.enrich import assert_many_to_one, left_lookup
-from kerbside.plans.prepare import clean_collisions
-from kerbside.sources.tables import ORDER_COL, with_file_order
+from kerbside.plans.prepare import clean_collisions, enrich_casualties_from
+from kerbside.sources.tables import ORDER_COL, drop_order, with_file_order
 from kerbside.spec import COLLISION_KEY, REFERENCE_COLUMNS, VEHICLE_KEYS
 
 
@@ -64,63 +64,38 @@ def ingest_collisions(spark: SparkSession, source: str, schema: T.StructType, ou
     return _append_parquet(cleaned, out_dir, checkpoint, "collision_ingest", once)
 
 
-def first_rows_per_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Streaming state of the first row per key (null equal to null).
+def new_first_rows(batch: DataFrame, keys: Sequence[str], seen: DataFrame | None) -> DataFrame:
+    """The first row in file order of each key of ``batch`` that is not in
+    ``seen``, the keys of all earlier micro-batches (null equal to null).
 
-    A streaming aggregation keeps, per key, the smallest struct led by the
-    file order (that is, the key's first row) and the latest file seen for
-    the key.  It runs in the JVM with the state store; used with
-    ``outputMode("update")`` and ``new_first_rows`` inside ``foreachBatch``.
+    Seen keys have no file order and so come before all rows of the batch: one
+    shuffle finds both repeats within the batch and those of earlier ones.
     """
-    payload = [c for c in events.columns if c != ORDER_COL]
-    return events.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
-        F.min(F.struct(F.col(ORDER_COL).alias("_order"), *[F.col(c) for c in payload])).alias("_first"),
-        F.max(F.col(f"{ORDER_COL}.file")).alias("_latest_file"))
+    rows = batch if seen is None else batch.unionByName(seen, allowMissingColumns=True)
+    return drop_order(dedup_keep_first(rows, keys).where(F.col(ORDER_COL).isNotNull()))
 
 
-def new_first_rows(batch: DataFrame, earlier: str | None) -> DataFrame:
-    """From one micro-batch of ``first_rows_per_key`` updates, the first rows
-    of keys seen for the first time, as plain rows.
-
-    Files arrive in path order, so a key is new exactly when its first row
-    comes from a file after ``earlier``, the last file of all earlier
-    micro-batches (None if there was none).
-    """
-    fresh = batch if earlier is None else batch.where(F.col("_first._order.file") > earlier)
-    return fresh.select("_first.*").drop("_order")
-
-
-def _last_file_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    """The last file that the micro-batches before ``batch_id`` held."""
-    if batch_id == 0:
-        return None
-    seen = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    return seen.agg(F.max("last_file")).first()[0]
-
-
-def _append_batches(stream: DataFrame, build, out_dir: str, checkpoint: str, name: str,
+def _append_batches(stream: DataFrame, keys: Sequence[str], build, out_dir: str, checkpoint: str, name: str,
                     once: bool) -> StreamingQuery:
-    """Run ``build(new_rows)`` on each micro-batch and write the result to
-    ``out_dir/batch_id=<id>``, overwriting that folder, so a micro-batch
-    replayed after a failure replaces its own output instead of adding to it.
-    The last file of each micro-batch is noted beside the query's progress.
-    Adaptive execution is on for these joins, so that a hot key is split."""
-    seen = f"{checkpoint.rstrip('/')}/last-files"
-
+    """Run ``build(new_rows)`` on the rows of each micro-batch whose key is new
+    and write the result to ``out_dir/batch_id=<id>``, overwriting that folder, so a
+    micro-batch replayed after a failure replaces its own output instead of
+    adding to it.  The keys seen are those of the earlier folders, so neither executors nor
+    the checkpoint hold any rows.  Adaptive execution is on for these joins, so
+    that a hot key is split."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _last_file_before(spark, seen, batch_id)
-        batch = batch.persist()
-        batch.agg(F.max("_latest_file").alias("last_file")).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        seen = None
+        if batch_id > 0:
+            seen = spark.read.parquet(out_dir).where(F.col("batch_id") < batch_id).select(*keys)
         streaming = spark.conf.get("spark.sql.adaptive.enabled")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         try:
-            build(new_first_rows(batch, earlier)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            build(new_first_rows(batch, keys, seen)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", streaming)
-            batch.unpersist()
 
-    writer = (stream.writeStream.outputMode("update").queryName(name)
+    writer = (stream.writeStream.outputMode("append").queryName(name)
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -142,13 +117,12 @@ def enrich_vehicle_stream(spark: SparkSession, source: str, schema: T.StructType
     be unique on the collision key.
     """
     assert_many_to_one(context.select(COLLISION_KEY), [COLLISION_KEY], "collision context")
-    events = null_sentinels(file_stream(spark, source, schema, max_files, ordered=True))
+    events = normalize_keys(null_sentinels(file_stream(spark, source, schema, max_files, ordered=True)), REFERENCE_COLUMNS)
 
     def build(first: DataFrame) -> DataFrame:
-        return left_lookup(normalize_keys(first, REFERENCE_COLUMNS), context, [COLLISION_KEY])
+        return left_lookup(first, context, [COLLISION_KEY])
 
-    return _append_batches(first_rows_per_key(events, VEHICLE_KEYS), build, out_dir, checkpoint,
-                           "vehicle_enrich", once)
+    return _append_batches(events, VEHICLE_KEYS, build, out_dir, checkpoint, "vehicle_enrich", once)
 
 
 def enrich_casualty_stream(spark: SparkSession, source: str, schema: T.StructType, context: DataFrame,
@@ -159,15 +133,13 @@ def enrich_casualty_stream(spark: SparkSession, source: str, schema: T.StructTyp
     from kerbside.spec import CASUALTY_KEYS
 
     assert_many_to_one(context.select(COLLISION_KEY), [COLLISION_KEY], "collision context")
-    events = null_sentinels(file_stream(spark, source, schema, max_files, ordered=True))
+    events = normalize_keys(null_sentinels(file_stream(spark, source, schema, max_files, ordered=True)), REFERENCE_COLUMNS)
     lookup = vehicles.select(*VEHICLE_KEYS, "vehicle_type")
 
     def build(first: DataFrame) -> DataFrame:
-        enriched = left_lookup(normalize_keys(first, REFERENCE_COLUMNS), context, [COLLISION_KEY])
-        return left_lookup(enriched, lookup, VEHICLE_KEYS, null_safe=True)
+        return enrich_casualties_from(first, context, lookup)
 
-    return _append_batches(first_rows_per_key(events, CASUALTY_KEYS), build, out_dir, checkpoint,
-                           "casualty_enrich", once)
+    return _append_batches(events, CASUALTY_KEYS, build, out_dir, checkpoint, "casualty_enrich", once)
 
 
 def daily_counts_stream(spark: SparkSession, source: str, schema: T.StructType, out_dir: str,

@@ -280,6 +280,18 @@ def test_streaming_keep_first_across_files_of_one_batch(spark, tmp_path):
     assert got == [("K", 1), ("L", 2), ("M", 4), ("N", 7)]
 
 
+def test_streaming_holds_no_rows_and_takes_new_keys_of_a_file_that_sorts_first(spark, tmp_path):
+    src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
+    context = spark.createDataFrame([], COLLISIONS)
+    schema = spark.createDataFrame([], VEHICLES).schema
+    for name, rows in (("batch-0001", [("K", 2020, 1, 1), (None, 2020, 1, 2)]),
+                       ("batch-0000", [("K", 2020, 1, 3), (None, 2020, 1, 4), ("L", 2020, 1, 5)])):
+        spark.createDataFrame(rows, VEHICLES).coalesce(1).write.parquet(f"{src}/{name}")
+        query = files.enrich_vehicle_stream(spark, f"{src}/batch-*", schema, context, out, ck)
+        assert not query.lastProgress.stateOperators
+    assert sorted(r.vehicle_type for r in files.read_batches(spark, out).collect()) == [1, 2, 5]
+
+
 def test_streaming_daily_counts_take_late_rows(spark, tmp_path):
     src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
     schema_sql = "date string, collision_severity bigint"
