@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension table (in bytes of its rows as text) that is shipped whole to every task.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Most keys that are shipped to every task as 64-bit hashes (about 250 MB there).
+BROADCAST_KEY_LIMIT = 4_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
@@ -17,3 +21,19 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
     """
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
     return F.broadcast(df) if (size or 0) <= max_bytes else df
+
+
+def split_by_key(df: DataFrame, keys: Sequence[str], hashes: DataFrame,
+                 max_keys: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key may be among ``hashes``, all other rows), without moving
+    any row of ``df``.
+
+    ``hashes`` holds ``xxhash64`` of the wanted keys in one column.  As two keys may
+    share a hash, the first part can hold some more rows; with more than
+    ``max_keys`` hashes it holds all.
+    """
+    hashes = hashes.toDF("_wanted").distinct().checkpoint()
+    if hashes.count() > max_keys:
+        return df, df.where(F.lit(False))
+    match = F.xxhash64(*keys) == F.col("_wanted")
+    return df.join(F.broadcast(hashes), match, "left_semi"), df.join(F.broadcast(hashes), match, "left_anti")

@@ -19,6 +19,7 @@ from kerbside.operators.checks import parity_counts, parity_detail
 from kerbside.operators.clean import (
     bbox_filter,
     dedup_keep_first,
+    dedup_stored,
     normalize_keys,
     null_outside_domain,
     null_sentinels,
@@ -53,12 +54,12 @@ def clean_collisions(collisions: DataFrame) -> DataFrame:
             .transform(null_outside_domain))
 
 
-def prepare_child(child: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def prepare_child(child: DataFrame, keys: tuple[str, ...], dedup=dedup_keep_first) -> DataFrame:
     """Sentinels to null, first row per key in file order, keys as text.
 
     ``child`` must carry the file-order column; it is dropped on return.
     """
-    deduped = child.transform(null_sentinels).transform(lambda d: dedup_keep_first(d, keys))
+    deduped = child.transform(null_sentinels).transform(lambda d: dedup(d, keys))
     return drop_order(deduped).transform(lambda d: normalize_keys(d, REFERENCE_COLUMNS))
 
 
@@ -333,8 +334,8 @@ def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None,
     written = {}
     written["collisions_clean"] = _write(clean, table_path(out_dir, "collisions_clean"))
     context = context_of(spark.read.parquet(table_path(out_dir, "collisions_clean")))
-    veh = prepare_child(vehicles, VEHICLE_KEYS)
-    cas = prepare_child(casualties, CASUALTY_KEYS)
+    veh = prepare_child(vehicles, VEHICLE_KEYS, dedup_stored)
+    cas = prepare_child(casualties, CASUALTY_KEYS, dedup_stored)
     written["vehicles_enriched"] = _write(
         enrich_with_parent(veh, context, COLLISION_KEY, validate=False, hot_key_rows=hot_key_rows),
         table_path(out_dir, "vehicles_enriched"))
@@ -351,10 +352,14 @@ def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def enrich_casualties_from(casualties: DataFrame, context: DataFrame, lookup: DataFrame,
                            hot_key_rows: int | None = None) -> DataFrame:
-    out = enrich_with_parent(casualties, context, COLLISION_KEY, validate=False, hot_key_rows=hot_key_rows)
-    if "vehicle_type" in lookup.columns:
-        out = lookup_attribute(out, lookup, VEHICLE_KEYS, ["vehicle_type"], validate=False)
-    return out
+    """Casualties with their collision's context and then their vehicle's type.
+    The type is looked up first, while the rows to be moved are still narrow."""
+    if "vehicle_type" not in lookup.columns:
+        return enrich_with_parent(casualties, context, COLLISION_KEY, validate=False, hot_key_rows=hot_key_rows)
+    typed = lookup_attribute(casualties, lookup, VEHICLE_KEYS, ["vehicle_type"], validate=False)
+    out = enrich_with_parent(typed, context, COLLISION_KEY, validate=False, hot_key_rows=hot_key_rows)
+    vehicle_type = typed.columns[-1]
+    return out.select(*[c for c in out.columns if c != vehicle_type], vehicle_type)
 
 
 def prepare_all(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -10,12 +10,14 @@ from kerbside.operators import checks, profile
 from kerbside.operators.clean import (
     bbox_filter,
     dedup_keep_first,
+    dedup_stored,
     normalize_keys,
     null_outside_domain,
     null_sentinels,
 )
 from kerbside.operators.enrich import ManyToOneError, enrich_with_parent, lookup_attribute
-from kerbside.sources.tables import ORDER_COL
+from kerbside.operators.lookup import split_by_key
+from kerbside.sources.tables import ORDER_COL, read_table
 
 
 def ordered(spark, rows, schema):
@@ -255,3 +257,17 @@ def test_salted_lookup_equals_plain_and_spreads_hot_key(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert max(r["count"] for r in per_task) < 2000
+
+
+def test_dedup_of_a_stored_table_moves_only_rows_of_repeated_keys(spark, tmp_path):
+    rows = [(k, r, i) for i, (k, r) in enumerate([("A", 1), ("B", 1), ("A", 1), (None, 1), (None, 1), ("B", None), ("C", 2)])]
+    spark.createDataFrame(rows, "k string, r bigint, v bigint").coalesce(1).write.parquet(str(tmp_path / "t.parquet"))
+    df = read_table(spark, str(tmp_path), "t", ordered=True)
+    got = dedup_stored(df, ["k", "r"])
+    assert sorted(r.v for r in got.collect()) == [0, 1, 3, 5, 6]
+    repeated = spark.createDataFrame([("A",)], "k string").select(F.xxhash64("k"))
+    some, others = split_by_key(df, ["k"], repeated)
+    assert sorted(r.v for r in some.collect()) == [0, 2] and others.count() == 5
+    assert "hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()
+    some, others = split_by_key(df, ["k"], repeated, max_keys=0)
+    assert some.count() == 7 and others.isEmpty()
