@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.operators.lookup import split_by_key
 from kerbside.session import scratch_path
 from kerbside.sources.tables import ORDER_COL, data_columns, read_table, table_path
 from kerbside.spec import CASUALTY_KEYS, COLLISION_KEY, VEHICLE_KEYS
@@ -18,15 +19,15 @@ def _plain(key: str):
     return F.lower(F.upper(F.regexp_replace(key, r"(?U)^\s+|\s+$", "")))
 
 
-def relinked(child: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Rows of ``child`` whose key is null or no collision's, with ``repaired_index``: the
-    only collision key that agrees with theirs but for case and surrounding white
+def broken_keys(child: DataFrame, collisions: DataFrame) -> DataFrame:
+    """The distinct keys of ``child`` that are null or no collision's, with ``repaired_index``:
+    the only collision key that agrees with theirs but for case and surrounding white
     space, null if none or several do."""
     parents = collisions.select(F.col(COLLISION_KEY).alias("_key")).where("_key is not null").distinct()
     candidates = parents.groupBy(_plain("_key").alias("_plain")).agg(F.min("_key").alias("_least"), F.max("_key").alias("_most"))
     candidates = candidates.where("_least = _most").select("_plain", F.col("_least").alias("repaired_index"))
-    broken = child.join(parents, F.col(COLLISION_KEY) == F.col("_key"), "left_anti")
-    return broken.withColumn("_own", _plain(COLLISION_KEY)).join(candidates, F.col("_own") == F.col("_plain"), "left").drop("_own", "_plain")
+    broken = child.select(F.col(COLLISION_KEY).alias("_broken")).distinct().join(parents, F.col("_broken") == F.col("_key"), "left_anti")
+    return broken.join(candidates, _plain("_broken") == F.col("_plain"), "left").select("_broken", "repaired_index", F.lit(True).alias("_is_broken"))
 
 
 def repair_child_links(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -42,8 +43,12 @@ def repair_child_links(spark: SparkSession, root: str, out_dir: str | None = Non
     results = []
     for name, keys in _CHILDREN.items():
         child = read_table(spark, root, name, ordered=True)
-        broken = relinked(child, collisions).checkpoint()
-        sound = child.join(collisions.select(COLLISION_KEY), COLLISION_KEY, "left_semi")
+        keys_found = broken_keys(child, collisions).checkpoint()
+        # Only rows that may be broken are moved to be joined.
+        suspects, others = split_by_key(child, [COLLISION_KEY], keys_found.select(F.xxhash64("_broken")))
+        suspects = suspects.join(keys_found, F.col(COLLISION_KEY).eqNullSafe(F.col("_broken")), "left").drop("_broken")
+        broken = suspects.where("_is_broken").drop("_is_broken").checkpoint()
+        sound = others.unionByName(suspects.where("_is_broken is null").drop("_is_broken", "repaired_index"))
         repaired = broken.where("repaired_index is not null").withColumn(COLLISION_KEY, F.col("repaired_index"))
         sound.unionByName(repaired.drop("repaired_index")).write.mode("overwrite").parquet(table_path(out_dir, name))
         broken.where("repaired_index is null").drop("repaired_index").write.mode("overwrite").parquet(table_path(f"{out_dir}/quarantine", name))
