@@ -163,10 +163,12 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     return apply_schema(text, schema if schema is not None else infer_types(text))
 
 
-def write_csv(df: DataFrame, path: str, max_records_per_file: int = 0) -> None:
+def write_csv(df: DataFrame, path: str, max_records_per_file: int = 0, folders_by: Sequence[str] = (),
+              compression: str = "none") -> None:
     """Write a headered CSV export: quotes doubled, white space kept, nulls
-    as empty fields, replacing earlier output."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    as empty fields, replacing earlier output.  The columns ``folders_by`` name
+    the files' folders instead of being written."""
+    (df.write.mode("overwrite").partitionBy(*folders_by).option("compression", compression).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("maxRecordsPerFile", max_records_per_file).csv(path))
 
