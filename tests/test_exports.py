@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.plans.inspect import findings, inspect_csv_release, inspection_results
 from kerbside.plans.prepare import OUTPUT_TABLES, prepare_all, prepare_csv_release
+from kerbside.sources import tables
 from kerbside.sources.csv import NULL_TOKENS, read_csv, stage_release, write_csv
 from kerbside.sources.tables import drop_order, read_table, with_row_number
 from kerbside.spec import TABLES
@@ -88,3 +89,15 @@ def test_first_rows_leave_later_files_unread(spark, tmp_path):
     assert sorted(r.a for r in rows) == [1, 2]
     with pytest.raises(Exception):
         read_csv(spark, str(tmp_path / "*.csv"), nrows=3).collect()
+
+
+def test_first_rows_of_a_staged_table_are_found_without_sorting_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FIRST_BLOCK", 2)
+    (tmp_path / "in").mkdir()
+    for name in TABLES:
+        for part in "ab":
+            (tmp_path / "in" / f"{name}-{part}.csv").write_text("collision_index\n" + "".join(f"{part}{i}\n" for i in range(3)))
+    staged = stage_release(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    df = read_table(spark, staged, "vehicles", ordered=True)
+    assert [sorted(r.collision_index for r in head.collect()) for head in tables.beginnings(df)] == [
+        ["a0", "a1"], ["a0", "a1", "a2"], ["a0", "a1", "a2", "b0", "b1", "b2"]]
