@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.columns import parse_release_date
-from kerbside.operators.clean import dedup_keep_first, normalize_keys, null_sentinels
+from kerbside.operators.clean import dedup_stored, normalize_keys, null_sentinels
 from kerbside.operators.enrich import assert_many_to_one, left_lookup
 from kerbside.plans.prepare import clean_collisions, enrich_casualties_from
 from kerbside.sources.tables import ORDER_COL, drop_order, with_file_order
@@ -69,10 +69,11 @@ def new_first_rows(batch: DataFrame, keys: Sequence[str], seen: DataFrame | None
     ``seen``, the keys of all earlier micro-batches (null equal to null).
 
     Seen keys have no file order and so come before all rows of the batch: one
-    shuffle finds both repeats within the batch and those of earlier ones.
+    count of the keys finds both repeats within the batch and those of earlier
+    ones, and only the rows of such keys are moved to be compared.
     """
     rows = batch if seen is None else batch.unionByName(seen, allowMissingColumns=True)
-    return drop_order(dedup_keep_first(rows, keys).where(F.col(ORDER_COL).isNotNull()))
+    return drop_order(dedup_stored(rows, keys).where(F.col(ORDER_COL).isNotNull()))
 
 
 def _append_batches(stream: DataFrame, keys: Sequence[str], build, out_dir: str, checkpoint: str, name: str,
@@ -134,7 +135,8 @@ def enrich_casualty_stream(spark: SparkSession, source: str, schema: T.StructTyp
 
     assert_many_to_one(context.select(COLLISION_KEY), [COLLISION_KEY], "collision context")
     events = normalize_keys(null_sentinels(file_stream(spark, source, schema, max_files, ordered=True)), REFERENCE_COLUMNS)
-    lookup = vehicles.select(*VEHICLE_KEYS, "vehicle_type")
+    # Narrow and unique on its keys: each task holds its share, which spares sorting all vehicles for every micro-batch.
+    lookup = vehicles.select(*VEHICLE_KEYS, "vehicle_type").hint("shuffle_hash")
 
     def build(first: DataFrame) -> DataFrame:
         return enrich_casualties_from(first, context, lookup)

@@ -11,13 +11,15 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.operators import clean
 from kerbside.operators.enrich import ManyToOneError
 from kerbside.operators.geo import connected_areas
 from kerbside.operators.merge import merge_release
 from kerbside.operators.profile import column_examples
 from kerbside.plans import hotspots, inspect, models, prepare, reports
 from kerbside.sources.csv import read_csv
-from kerbside.sources.tables import first_rows, read_table, with_file_order, with_row_number
+from kerbside.sources.tables import ORDER_COL, first_rows, read_table, with_file_order, with_row_number
+from kerbside.spec import VEHICLE_KEYS
 from kerbside.streaming import files
 
 COLLISIONS = ("collision_index string, collision_year bigint, latitude double, longitude double, "
@@ -280,6 +282,22 @@ def test_streaming_keep_first_across_files_of_one_batch(spark, tmp_path):
     assert got == [("K", 1), ("L", 2), ("M", 4), ("N", 7)]
 
 
+def test_streaming_moves_only_rows_whose_key_repeats(spark, monkeypatch):
+    moved, keep_first = [], clean.dedup_keep_first
+
+    def recorded(rows, *args):
+        moved.extend(r.vehicle_type for r in rows.collect())
+        return keep_first(rows, *args)
+
+    monkeypatch.setattr(clean, "dedup_keep_first", recorded)
+    schema = f"collision_index string, vehicle_reference string, vehicle_type long, {ORDER_COL} struct<file: string, row: long>"
+    batch = spark.createDataFrame([(k, "1", n, ("a", n)) for n, k in enumerate("KLKMN")], schema)
+    seen = spark.createDataFrame([("M", "1"), ("O", "1")], "collision_index string, vehicle_reference string")
+    first = files.new_first_rows(batch, VEHICLE_KEYS, seen)
+    assert sorted(r.vehicle_type for r in first.collect()) == [0, 1, 4]
+    assert sorted(n for n in moved if n is not None) == [0, 2, 3]
+
+
 def test_streaming_holds_no_rows_and_takes_new_keys_of_a_file_that_sorts_first(spark, tmp_path):
     src, out, ck = (fresh(tmp_path, n) for n in ("src", "out", "ck"))
     context = spark.createDataFrame([], COLLISIONS)
