@@ -34,6 +34,7 @@ from kerbside.spec import (
     COLLISION_KEY,
     CONTEXT_COLUMNS,
     REFERENCE_COLUMNS,
+    TABLES,
     VEHICLE_KEYS,
 )
 
@@ -303,13 +304,21 @@ def default_output_dir(spark: SparkSession) -> str:
 def _write(df: DataFrame, path: str) -> int:
     """Overwrite one Parquet table and return its row count, read back from
     the written files (a scan without columns)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
 def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None,
                 hot_key_rows: int | None = None) -> dict[str, int]:
-    """Build, validate and write the three processed tables.
+    """Build, validate and write the three processed tables of a release folder."""
+    tables = {t: read_table(spark, root, t, ordered=t != "collisions") for t in TABLES}
+    return write_prepared(spark, out_dir or default_output_dir(spark), **tables, hot_key_rows=hot_key_rows)
+
+
+def write_prepared(spark: SparkSession, out_dir: str, collisions: DataFrame, vehicles: DataFrame, casualties: DataFrame,
+                   hot_key_rows: int | None = None) -> dict[str, int]:
+    """Build, validate and write the three processed tables of raw tables whose
+    children carry their file order.
 
     Order of work: inputs and join keys are checked while the plans are
     built; the cleaned parent is checked for repeated keys; only then are the
@@ -320,10 +329,7 @@ def run_prepare(spark: SparkSession, root: str, out_dir: str | None = None,
     salted over several join tasks; otherwise adaptive execution splits
     skewed join partitions.
     """
-    out_dir = (out_dir or default_output_dir(spark)).rstrip("/")
-    collisions = read_table(spark, root, "collisions")
-    vehicles = read_table(spark, root, "vehicles", ordered=True)
-    casualties = read_table(spark, root, "casualties", ordered=True)
+    out_dir = out_dir.rstrip("/")
     _require(collisions, [COLLISION_KEY], "collisions")
     _require(vehicles, VEHICLE_KEYS, "vehicles")
     _require(casualties, CASUALTY_KEYS, "casualties")

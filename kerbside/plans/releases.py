@@ -13,8 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.operators.clean import dedup_stored
 from kerbside.operators.enrich import assert_many_to_one, enrich_with_parent
-from kerbside.plans.prepare import clean_collisions, context_of, enrich_casualties_from, prepare_child
+from kerbside.operators.lookup import split_by_membership
+from kerbside.plans.prepare import OUTPUT_TABLES, clean_collisions, context_of, enrich_casualties_from, prepare_child
 from kerbside.sources.tables import drop_order, table_path
 from kerbside.spec import CASUALTY_KEYS, COLLISION_KEY, VEHICLE_KEYS
 
@@ -50,20 +52,19 @@ def apply_release(spark: SparkSession, processed: str, collisions: DataFrame, ve
     assert_many_to_one(collisions.select(COLLISION_KEY), [COLLISION_KEY], "release")
     before, number = current_folder(spark, processed), max(_versions(spark, processed), default=0) + 1
     folder = f"{processed}/releases/{number}-{uuid.uuid4().hex[:12]}"
-    keys = collisions.select(COLLISION_KEY)
-
-    def write(name: str, new: DataFrame) -> DataFrame:
-        old, path = spark.read.parquet(table_path(before, name)), table_path(folder, name)
-        old.join(keys, COLLISION_KEY, "left_anti").select(*old.columns).unionByName(new).write.parquet(path)
-        return spark.read.parquet(path)
-
-    # As in the prepare job, children take their context from the written parents.
-    context = context_of(write("collisions_clean", clean_collisions(collisions)))
-    vehicles, casualties = (prepare_child(child.join(keys, COLLISION_KEY, "left_semi"), of)
-                            for child, of in ((vehicles, VEHICLE_KEYS), (casualties, CASUALTY_KEYS)))
-    vehicles = write("vehicles_enriched", enrich_with_parent(vehicles, context, COLLISION_KEY, validate=False))
+    keys, clean = collisions.select(COLLISION_KEY), clean_collisions(collisions)
+    old = [spark.read.parquet(table_path(before, name)) for name in OUTPUT_TABLES]
+    parts = split_by_membership([*old, vehicles, casualties], keys, COLLISION_KEY)
+    kept, released = {name: others for name, (_, others) in zip(OUTPUT_TABLES, parts)}, [own for own, _ in parts[len(old):]]
+
+    def write(name: str, new: DataFrame) -> None:
+        kept[name].unionByName(new).write.option("compression", "zstd").parquet(table_path(folder, name))
+
+    write("collisions_clean", clean)
+    vehicles, casualties = (prepare_child(child, of, dedup_stored) for child, of in zip(released, (VEHICLE_KEYS, CASUALTY_KEYS)))
+    write("vehicles_enriched", enrich_with_parent(vehicles, context_of(clean), COLLISION_KEY, validate=False))
     types = vehicles.select(*[c for c in (*VEHICLE_KEYS, "vehicle_type") if c in vehicles.columns])
-    write("casualties_enriched", enrich_casualties_from(casualties, context, types))
+    write("casualties_enriched", enrich_casualties_from(casualties, context_of(clean), types))
     _publish(spark, folder, number)
     return folder
 

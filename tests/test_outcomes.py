@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.operators import lookup
 from kerbside.operators.enrich import ManyToOneError
 from kerbside.plans import outcomes, prepare, releases, repairs
 from kerbside.sources.tables import read_table, table_path
@@ -139,3 +140,34 @@ def test_a_stop_at_any_step_leaves_all_tables_as_they_were(spark, processed, tmp
         assert contents(spark, processed) == before
     releases.apply_release(spark, processed, **release)
     assert contents(spark, processed) != before
+
+
+def test_rows_that_a_release_leaves_alone_are_not_moved(spark, tmp_path):
+    rows = [(f"K{n * 7919 % 3001}", 2020, 51.0, 0.0, 1) for n in range(3000)]
+    root = write(spark, tmp_path / "many", collisions=(rows, COLLISION), vehicles=([("A", 1, 1)], CHILD), casualties=([("A", 1, 1, 3)], CASUALTY))
+    prepare.run_prepare(spark, root, str(tmp_path / "processed"))
+    release, threshold = new_release(spark, tmp_path / "new"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to be sent to every task
+    try:
+        folder = releases.apply_release(spark, str(tmp_path / "processed"), **release)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    def stored(where):
+        table = spark.read.parquet(table_path(str(where), "collisions_clean")).where("collision_index like 'K%'")
+        return [r[0] for r in table.select("collision_index", "_metadata.file_path", "_metadata.row_index").orderBy("file_path", "row_index").collect()]
+
+    assert len(stored(folder)) == 3000 and stored(folder) == stored(tmp_path / "processed")
+
+
+@pytest.mark.parametrize("bits", [2**30, 64])  # with few bits, most other keys look like wanted ones at first
+def test_membership_is_exact_whatever_the_bitmap_lets_through(spark, monkeypatch, bits):
+    monkeypatch.setattr(lookup, "BITMAP_BIT_LIMIT", bits)
+    monkeypatch.setattr(lookup, "_BLOCK_WORDS", 512 if bits > 64 else 1)
+    table = spark.range(2000).selectExpr("if(id % 50 = 0, null, concat('k', id div 2)) as key", "id as n")
+    keys = spark.range(0, 3000, 3).selectExpr("concat('k', id) as key").union(spark.createDataFrame([(None,), ("k3",)], "key string"))
+    parts = lookup.split_by_membership([table, table.where("n < 100").select("n", "key")], keys, "key")
+    for (among, others), top in zip(parts, (2000, 100)):
+        expected = {n for n in range(top) if n % 50 and n // 2 % 3 == 0}
+        assert sorted(r.n for r in among.collect()) == sorted(expected)
+        assert sorted(r.n for r in others.collect()) == sorted(set(range(top)) - expected)
